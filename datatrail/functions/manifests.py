@@ -8,8 +8,6 @@ that runs per row, and it sees one manifest at a time.
 
 from __future__ import annotations
 
-import tomllib
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,29 +19,39 @@ MANIFEST_RESULT = T.StructType([
 ])
 
 
-def _toml_name(text: str | None) -> tuple[bool, str | None]:
-    if text is None:
-        return False, None
-    try:
-        doc = tomllib.loads(text)
-    except (tomllib.TOMLDecodeError, ValueError, TypeError):
-        return False, None
-    project = doc.get("project")
-    if isinstance(project, dict) and isinstance(project.get("name"), str):
-        return True, project["name"]
-    tool = doc.get("tool")
-    poetry = tool.get("poetry") if isinstance(tool, dict) else None
-    if isinstance(poetry, dict) and isinstance(poetry.get("name"), str):
-        return True, poetry["name"]
-    return True, None
-
-
-@F.pandas_udf(MANIFEST_RESULT)
-def toml_package_name(content: pd.Series) -> pd.DataFrame:
-    """(parsed, package_name) of each pyproject.toml text."""
-    results = [_toml_name(t) for t in content]
-    return pd.DataFrame({"parsed": [r[0] for r in results],
-                         "package_name": [r[1] for r in results]})
+def toml_package_name(content: Column) -> Column:
+    """(parsed, package_name) of each pyproject.toml text: parsed when the
+    text is valid TOML; the name is project.name, else tool.poetry.name, when
+    that is text.
+
+    The parser is defined inside this factory so that it travels to the
+    executors by value, with no need to install this package there.
+    """
+
+    def parse_one(text):
+        import tomllib
+
+        if text is None:
+            return False, None
+        try:
+            doc = tomllib.loads(text)
+        except (tomllib.TOMLDecodeError, ValueError, TypeError):
+            return False, None
+        project = doc.get("project")
+        if isinstance(project, dict) and isinstance(project.get("name"), str):
+            return True, project["name"]
+        tool = doc.get("tool")
+        poetry = tool.get("poetry") if isinstance(tool, dict) else None
+        if isinstance(poetry, dict) and isinstance(poetry.get("name"), str):
+            return True, poetry["name"]
+        return True, None
+
+    def parse(texts: pd.Series) -> pd.DataFrame:
+        results = [parse_one(t) for t in texts]
+        return pd.DataFrame({"parsed": [r[0] for r in results],
+                             "package_name": [r[1] for r in results]})
+
+    return F.pandas_udf(parse, MANIFEST_RESULT)(content)
 
 
 def json_package_name(content: Column) -> Column:
