@@ -58,7 +58,8 @@ def json_package_name(content: Column) -> Column:
     """(parsed, package_name) of a package.json text: parsed when it is one
     complete JSON object; the name when its top-level 'name' is text."""
     doc = F.try_parse_json(content)
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    is_object = (F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+                 & F.coalesce(content.rlike(r"\}\s*\z"), F.lit(False)))
     name_v = F.try_variant_get(doc, "$.name", "variant")
     name_is_text = F.coalesce(F.schema_of_variant(name_v) == F.lit("STRING"), F.lit(False))
     name = F.when(is_object & name_is_text, F.try_variant_get(doc, "$.name", "string"))

@@ -27,7 +27,11 @@ def _strict_object(body: Column) -> Column:
     """True when the text is one complete JSON object (nothing truncated or
     trailing)."""
     parsed = F.try_parse_json(body)
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    # The JSON reader stops after the first complete value; text after the
+    # closing brace would otherwise go unnoticed.
+    ends_cleanly = F.coalesce(body.rlike(r"\}\s*\z"), F.lit(False))
+    return is_object & ends_cleanly
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
