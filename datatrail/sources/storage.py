@@ -99,13 +99,18 @@ def read_snapshot(spark: SparkSession, root: str, site: str | None = None,
     return df
 
 
+TEXT_FORMAT_OPTIONS = {
+    # Keep microseconds: the text writers default to milliseconds.
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def export_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write a table as a file set in ``fmt`` and return it read back."""
-    writer = df.write.mode("overwrite").format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", True)
-    writer.save(path)
-    reader = df.sparkSession.read.format(fmt).schema(df.schema)
+    """Write a table as a file set in ``fmt`` and return it read back with
+    the table's schema."""
+    options = dict(TEXT_FORMAT_OPTIONS) if fmt in ("json", "csv") else {}
     if fmt == "csv":
-        reader = reader.option("header", True)
-    return reader.load(path)
+        options["header"] = "true"
+    df.write.mode("overwrite").format(fmt).options(**options).save(path)
+    return df.sparkSession.read.format(fmt).schema(df.schema).options(**options).load(path)
