@@ -2,10 +2,10 @@
 
 Nodes are typed ids ('repo:', 'res:', 'ds:', 'org:'); edges point from a
 repository to the resources it uses, from a resource to its dataset and from
-a dataset to its publishing organization. Iterative algorithms keep each
-round's result in memory and checkpoint it to the session's shared
-checkpoint folder every few rounds, so the plan never grows with the number
-of rounds and a lost executor recomputes at most a few rounds.
+a dataset to its publishing organization. Iterative algorithms checkpoint
+each round's result to the session's shared checkpoint folder: a round reads
+the previous result twice (a self-join), so without the cut the query plan
+would double every round, and a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -16,34 +16,6 @@ from pyspark.sql import functions as F
 from datatrail.functions.columns import prefixed
 from datatrail.operators.pairs import pairs_within_groups
 
-CHECKPOINT_EVERY = 4
-
-
-class _Rounds:
-    """Holds the current result of an iteration: persisted every round,
-    checkpointed (lineage cut) every ``CHECKPOINT_EVERY`` rounds."""
-
-    def __init__(self):
-        self.round = 0
-        self.current = None
-
-    def advance(self, df: DataFrame, materialized: bool = False) -> DataFrame:
-        """``materialized``: ``df`` is persisted and already computed."""
-        self.round += 1
-        if self.round % CHECKPOINT_EVERY == 0:
-            cut = df.checkpoint()
-            if materialized:
-                df.unpersist()
-            df = cut
-        elif not materialized:
-            df = df.persist()
-            df.count()
-        previous, self.current = self.current, df
-        if previous is not None:
-            previous.unpersist()
-        return df
-
-
 def usage_graph(mapping: DataFrame) -> DataFrame:
     """Distinct typed edges (src, dst, kind) from the usage mapping."""
     repo = prefixed("repo:", "repository")
@@ -85,24 +57,22 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     nodes = graph_nodes(edges)
     start = (und.groupBy("src").agg(F.min("dst").alias("_m"))
              .withColumnRenamed("src", "node"))
-    rounds = _Rounds()
-    labels = rounds.advance(
-        nodes.join(start, "node", "left")
-        .select("node", F.least(F.col("node"), F.coalesce("_m", "node")).alias("label")))
+    labels = (nodes.join(start, "node", "left")
+              .select("node", F.least(F.col("node"), F.coalesce("_m", "node")).alias("label"))
+              .checkpoint())
     for _ in range(max_rounds):
         nbr = (und.join(labels.withColumnRenamed("node", "dst"), "dst", "inner")
                .groupBy("src").agg(F.min("label").alias("_nl"))
                .withColumnRenamed("src", "node"))
         step = (labels.join(nbr, "node", "left")
-                .select("node", F.least("label", F.coalesce("_nl", "label")).alias("label")))
+                .select("node", F.col("label").alias("_old"),
+                        F.least("label", F.coalesce("_nl", "label")).alias("label")))
         jump = labels.select(F.col("node").alias("label"), F.col("label").alias("_ll"))
         new = (step.join(jump, "label", "left")
-               .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        old = labels
-        new = new.persist()
-        changed = (new.join(old.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = rounds.advance(new, materialized=True)
+               .select("node", "_old", F.least("label", F.coalesce("_ll", "label")).alias("label"))
+               .checkpoint())
+        changed = new.where(F.col("label") != F.col("_old")).count()
+        labels = new.select("node", "label")
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
@@ -124,18 +94,17 @@ def node_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     w = e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w"))
     w = w.checkpoint()
     nodes = graph_nodes(edges).checkpoint()
-    rounds = _Rounds()
-    x = rounds.advance(nodes.select("node", F.lit(1.0).alias("x")))
+    x = nodes.select("node", F.lit(1.0).alias("x"))
     for _ in range(max_rounds):
         spread = (w.join(x.withColumnRenamed("node", "src"), "src")
                   .groupBy("dst").agg(F.sum(F.col("_w") * F.col("x")).alias("_in"))
                   .withColumnRenamed("dst", "node"))
-        new = (nodes.join(spread, "node", "left")
-               .select("node", (F.lit(1.0) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x")))
-        new = new.persist()
-        diff = (new.join(x.withColumnRenamed("x", "_old"), "node")
-                .agg(F.max(F.abs(F.col("x") - F.col("_old")) / F.col("x")).alias("d")).first()["d"])
-        x = rounds.advance(new, materialized=True)
+        new = (x.join(spread, "node", "left")
+               .select("node", F.col("x").alias("_old"),
+                       (F.lit(1.0) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x"))
+               .checkpoint())
+        diff = new.agg(F.max(F.abs(F.col("x") - F.col("_old")) / F.col("x")).alias("d")).first()["d"]
+        x = new.select("node", "x")
         if diff is None or diff <= tol:
             total = x.agg(F.sum("x").alias("t")).first()["t"]
             return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
@@ -164,21 +133,17 @@ def transitive_dependents(dependencies: DataFrame, max_rounds: int = 200) -> Dat
     edges = (dependencies.where(F.col("dependent").isNotNull() & F.col("dependency").isNotNull())
              .select("ecosystem", F.col("dependent").alias("anc"), F.col("dependency").alias("pkg"))
              .distinct()).checkpoint()
-    rounds = _Rounds()
-    reach = rounds.advance(edges.where(F.col("anc") != F.col("pkg")))
+    reach = edges.where(F.col("anc") != F.col("pkg")).checkpoint()
     delta = reach
     step_edges = edges.select("ecosystem", F.col("anc").alias("_new"), F.col("pkg").alias("anc"))
     for _ in range(max_rounds):
         grown = (delta.join(step_edges, ["ecosystem", "anc"], "inner")
                  .select("ecosystem", F.col("_new").alias("anc"), "pkg")
                  .where(F.col("anc") != F.col("pkg")).distinct())
-        fresh = grown.join(reach, ["ecosystem", "anc", "pkg"], "left_anti").persist()
+        fresh = grown.join(reach, ["ecosystem", "anc", "pkg"], "left_anti").checkpoint()
         if fresh.limit(1).count() == 0:
-            fresh.unpersist()
             break
-        reach = rounds.advance(reach.unionByName(fresh))
-        if delta is not rounds.current:
-            delta.unpersist()
+        reach = reach.unionByName(fresh).checkpoint()
         delta = fresh
     else:
         raise RuntimeError(f"transitive closure did not finish in {max_rounds} rounds")

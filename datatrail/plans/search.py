@@ -100,12 +100,13 @@ def _loaded_batches(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root}/_loaded_batches"
     if not storage.path_exists(spark, path):
         return spark.createDataFrame([], "batch_id bigint")
-    return spark.read.parquet(path).select("batch_id").distinct()
+    return spark.read.parquet(path).select(F.col("batch_id").cast("bigint")).distinct()
 
 
 def committed_search_results(spark: SparkSession, root: str) -> DataFrame:
     """Search results of the batches recorded as loaded."""
-    rows = spark.read.parquet(f"{root}/search_results")
+    rows = (spark.read.parquet(f"{root}/search_results")
+            .withColumn("batch_id", F.col("batch_id").cast("bigint")))
     return (rows.join(F.broadcast(_loaded_batches(spark, root)), "batch_id", "left_semi")
             .select("batch_id", "resource_url", "repository", "path"))
 
