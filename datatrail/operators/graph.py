@@ -122,34 +122,51 @@ def dataset_co_usage(usage: DataFrame, block_size: int = 2048) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("repositories")))
 
 
-def transitive_dependents(dependencies: DataFrame, max_rounds: int = 200) -> DataFrame:
+def transitive_dependents(dependencies: DataFrame, work: str, max_rounds: int = 100) -> DataFrame:
     """Direct and transitive dependents of every package that is a dependency.
 
-    Reachability pairs (ancestor, package) grow by semi-naive iteration: only
-    the pairs found in the last round are extended by one more edge, and pairs
-    already known are removed with an anti join. Cycles end because no new
-    pair appears.
+    Reachability pairs (ancestor, package) are closed by semi-naive
+    evaluation of the rule "x reaches y and y reaches z, so x reaches z": each
+    round composes only the pairs found in the previous round with all known
+    pairs, on both sides, and removes pairs already known with an anti join.
+    Composing known paths with each other doubles the path length covered per
+    round, so a dependency chain of length L needs about log2(L) rounds
+    rather than L. Cycles end because no new pair appears. The pairs live in
+    an append-only table under ``work``, partitioned by round: each pair is
+    written once, and a failed round is simply rewritten.
     """
+    spark = dependencies.sparkSession
     edges = (dependencies.where(F.col("dependent").isNotNull() & F.col("dependency").isNotNull())
              .select("ecosystem", F.col("dependent").alias("anc"), F.col("dependency").alias("pkg"))
-             .distinct()).checkpoint()
-    reach = edges.where(F.col("anc") != F.col("pkg")).checkpoint()
-    delta = reach
-    step_edges = edges.select("ecosystem", F.col("anc").alias("_new"), F.col("pkg").alias("anc"))
-    for _ in range(max_rounds):
-        grown = (delta.join(step_edges, ["ecosystem", "anc"], "inner")
-                 .select("ecosystem", F.col("_new").alias("anc"), "pkg")
-                 .where(F.col("anc") != F.col("pkg")).distinct())
-        fresh = grown.join(reach, ["ecosystem", "anc", "pkg"], "left_anti").checkpoint()
-        if fresh.limit(1).count() == 0:
+             .distinct())
+    table = f"{work}/reach"
+
+    def write_round(df: DataFrame, k: int) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{table}/round={k}")
+        return spark.read.parquet(f"{table}/round={k}")
+
+    edges = write_round(edges, 0)
+    delta = edges.where(F.col("anc") != F.col("pkg"))
+    for k in range(1, max_rounds + 1):
+        known = (spark.read.parquet(table).where(F.col("round") < k).drop("round")
+                 .where(F.col("anc") != F.col("pkg")))
+        after = (delta.withColumnRenamed("pkg", "_mid")
+                 .join(known.withColumnRenamed("anc", "_mid"), ["ecosystem", "_mid"])
+                 .select("ecosystem", "anc", "pkg"))
+        before = (known.withColumnRenamed("pkg", "_mid")
+                  .join(delta.withColumnRenamed("anc", "_mid"), ["ecosystem", "_mid"])
+                  .select("ecosystem", "anc", "pkg"))
+        grown = after.unionByName(before).where(F.col("anc") != F.col("pkg")).distinct()
+        delta = write_round(grown.join(known, ["ecosystem", "anc", "pkg"], "left_anti"), k)
+        if delta.limit(1).count() == 0:
             break
-        reach = reach.unionByName(fresh).checkpoint()
-        delta = fresh
     else:
         raise RuntimeError(f"transitive closure did not finish in {max_rounds} rounds")
+    reach = spark.read.parquet(table).drop("round")
     direct = (edges.groupBy("ecosystem", F.col("pkg").alias("package"))
               .agg(F.count_distinct("anc").alias("direct_dependents")))
-    total = (reach.groupBy("ecosystem", F.col("pkg").alias("package"))
+    total = (reach.where(F.col("anc") != F.col("pkg"))
+             .groupBy("ecosystem", F.col("pkg").alias("package"))
              .agg(F.count(F.lit(1)).alias("transitive_dependents")))
     return (direct.join(total, ["ecosystem", "package"], "left")
             .select("ecosystem", "package", "direct_dependents",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from datatrail.operators import dependencies as D
 from datatrail.operators import graph
-from datatrail.session import checkpoint_dir, work_dir
+from datatrail.session import work_dir
 from datatrail.sources.tables import Tables
 
 
@@ -81,8 +81,8 @@ def repository_packages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def transitive_dependents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Direct and transitive dependents of every registry package."""
-    checkpoint_dir(spark)
-    return graph.transitive_dependents(Tables(spark, base_dir).registry_dependencies)
+    return graph.transitive_dependents(Tables(spark, base_dir).registry_dependencies,
+                                       work_dir(spark, "closure"))
 
 
 def reverse_dependency_resolution(spark: SparkSession, base_dir: str) -> DataFrame:

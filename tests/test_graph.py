@@ -79,14 +79,14 @@ def test_pairs_are_split_into_bounded_blocks(spark):
     assert got == want
 
 
-def test_transitive_dependents_with_cycles(spark):
+def test_transitive_dependents_with_cycles(spark, scratch):
     deps = [("npm", "a", "b"), ("npm", "b", "c"), ("npm", "c", "a"), ("npm", "d", "c"),
             ("npm", "e", "d"), ("npm", "e", "d"), ("npm", "f", "f"), ("pypi", "a", "z"),
             ("npm", None, "c")]
     df = spark.createDataFrame([(e, a, b, None) for e, a, b in deps],
                                "ecosystem string, dependent string, dependency string, constraint string")
     got = {(r["ecosystem"], r["package"]): (r["direct_dependents"], r["transitive_dependents"])
-           for r in graph.transitive_dependents(df).collect()}
+           for r in graph.transitive_dependents(df, scratch).collect()}
     edges = {(e, a, b) for e, a, b in deps if a and b}
     want = {}
     for eco, _, pkg in edges:
