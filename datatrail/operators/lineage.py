@@ -26,8 +26,25 @@ def resources_with_lineage(clean: DataFrame, final_ds: DataFrame,
     ds = final_ds.select(F.col("id").alias("dataset_id"), F.col("owner_org").alias("_owner"))
     orgs = final_orgs.select(F.col("id").alias("organization_id"))
     with_ds = clean.join(ds, clean["package_id"] == ds["dataset_id"], "left")
-    return (with_ds.join(orgs, with_ds["_owner"] == orgs["organization_id"], "left")
-            .select(*clean.columns, "dataset_id", "organization_id"))
+    return left_join_non_null(with_ds, orgs, "_owner", "organization_id").select(
+        *clean.columns, "dataset_id", "organization_id")
+
+
+def left_join_non_null(left: DataFrame, right: DataFrame, left_key: str,
+                       right_key: str) -> DataFrame:
+    """Left outer equi-join that never shuffles rows whose key is NULL.
+
+    A NULL key matches nothing, yet a sort-merge join would still hash every
+    such row into one partition; when most rows have no key (resources
+    without a clean dataset have no owner), that partition holds most of the
+    data. Those rows bypass the join and get NULL right-side columns.
+    """
+    keyed = left.where(F.col(left_key).isNotNull()).join(
+        right, F.col(left_key) == right[right_key], "left")
+    unkeyed = left.where(F.col(left_key).isNull())
+    for field in right.schema.fields:
+        unkeyed = unkeyed.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return keyed.unionByName(unkeyed)
 
 
 def resource_repository_mappings(lineage: DataFrame, hits: DataFrame) -> DataFrame:
