@@ -125,7 +125,12 @@ def load_pages(spark: SparkSession, pages: DataFrame, root: str) -> str:
     return batch
 
 
-_FILES_SCHEMA = "file_name string, site string, run string"
+_FILES_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("file_name", "site", "run")])
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("site", T.StringType()),
+    T.StructField("run", T.StringType()), T.StructField("page_offset", T.LongType()),
+    T.StructField("reason", T.StringType()),
+])
 
 
 def raw_datasets(spark: SparkSession, root: str) -> DataFrame:

@@ -97,16 +97,16 @@ def load_search_batches(spark: SparkSession, hits: DataFrame, root: str) -> Data
 
 
 def _loaded_batches(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{root}/_loaded_batches"
-    if not storage.path_exists(spark, path):
-        return spark.createDataFrame([], "batch_id bigint")
-    return spark.read.parquet(path).select(F.col("batch_id").cast("bigint")).distinct()
+    loaded = storage.read_or_empty(spark, f"{root}/_loaded_batches",
+                                   "batch_id bigint, load_batch string")
+    return loaded.select("batch_id").distinct()
 
 
 def committed_search_results(spark: SparkSession, root: str) -> DataFrame:
     """Search results of the batches recorded as loaded."""
-    rows = (spark.read.parquet(f"{root}/search_results")
-            .withColumn("batch_id", F.col("batch_id").cast("bigint")))
+    rows = storage.read_or_empty(
+        spark, f"{root}/search_results",
+        "resource_url string, repository string, path string, batch_id bigint")
     return (rows.join(F.broadcast(_loaded_batches(spark, root)), "batch_id", "left_semi")
             .select("batch_id", "resource_url", "repository", "path"))
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,15 +28,15 @@ def batch_label(now: dt.datetime | None = None) -> str:
     return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:6]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through Spark's own file system layer."""
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a Parquet table, or an empty frame of ``schema`` when the table
+    has not been written yet."""
     try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def write_partition(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
@@ -57,23 +58,18 @@ def commit(spark: SparkSession, root: str, batch: str) -> None:
 
 
 def committed_batches(spark: SparkSession, root: str) -> DataFrame:
-    if not path_exists(spark, f"{root}/{COMMIT_LOG}"):
-        return spark.createDataFrame([], "load_batch string")
-    return spark.read.parquet(f"{root}/{COMMIT_LOG}").distinct()
+    return read_or_empty(spark, f"{root}/{COMMIT_LOG}", "load_batch string").distinct()
 
 
-def read_committed(spark: SparkSession, root: str, table: str, schema: T.StructType | None = None) -> DataFrame:
+def read_committed(spark: SparkSession, root: str, table: str,
+                   schema: T.StructType) -> DataFrame:
     """Rows of a layer table from committed batches only.
 
     The commit log holds one row per batch, so it is small and joined as a
     broadcast semi join.
     """
-    path = f"{root}/{table}"
-    if not path_exists(spark, path):
-        if schema is None:
-            raise FileNotFoundError(path)
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(path)
+    full = T.StructType(list(schema.fields) + [T.StructField("load_batch", T.StringType())])
+    rows = read_or_empty(spark, f"{root}/{table}", full)
     done = committed_batches(spark, root)
     return rows.join(F.broadcast(done), "load_batch", "left_semi").drop("load_batch")
 

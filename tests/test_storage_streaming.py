@@ -35,7 +35,7 @@ def test_page_load_is_idempotent(spark, base, scratch):
     ingest.load_pages(spark, pages, scratch)                            # only run2 is new
     expected = P.shred_datasets(P.packages(pages)).count()
     assert ingest.raw_datasets(spark, scratch).count() == expected
-    bad = storage.read_committed(spark, scratch, "quarantine")
+    bad = storage.read_committed(spark, scratch, "quarantine", ingest.QUARANTINE_SCHEMA)
     assert bad.count() == P.quarantine_bad_pages(pages).count()
 
 
