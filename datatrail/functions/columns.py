@@ -42,3 +42,14 @@ def normalized_package_name(col: str | Column) -> Column:
 def prefixed(prefix: str, col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.concat(F.lit(prefix), c)
+
+
+def canonical_url(col: str | Column) -> Column:
+    """A loose form of a URL for spotting variants of the same address:
+    lower case, 'http://' read as 'https://', query string and fragment
+    dropped, trailing slashes removed, surrounding white space trimmed."""
+    c = F.col(col) if isinstance(col, str) else col
+    text = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    text = F.regexp_replace(text, r"^http://", "https://")
+    text = F.regexp_replace(text, r"[?#].*$", "")
+    return F.regexp_replace(text, r"/+$", "")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from datatrail.functions.columns import url_host
+from datatrail.functions.columns import canonical_url, url_host
 
 
 def usage_counts(usage: DataFrame, level: str) -> DataFrame:
@@ -129,3 +129,25 @@ def unused_json_datasets(clean_ds: DataFrame, json_res: DataFrame, usage: DataFr
     return (ids.join(used, "id", "left_anti")
             .join(json_counts, "id", "left")
             .select("id", F.coalesce(F.col("json_resources"), F.lit(0)).cast("bigint").alias("json_resources")))
+
+
+def url_variant_hits(clean: DataFrame, hits: DataFrame) -> DataFrame:
+    """Code-search hits that miss every clean resource URL by exact text but
+    match one in loose form (case, scheme, query string, trailing slash):
+    what exact matching leaves out.
+
+    Hits are counted per URL before the join and clean URLs reduced to
+    distinct (loose form, id) pairs, so a popular URL moves one row.
+    """
+    urls = clean.select("id", "url").where(F.col("url").isNotNull())
+    exact = urls.select(F.col("url").alias("resource_url")).distinct()
+    per_url = (hits.where(F.col("resource_url").isNotNull())
+               .groupBy("resource_url")
+               .agg(F.count(F.lit(1)).alias("hits"),
+                    F.count_distinct("repository").alias("repositories"))
+               .join(exact, "resource_url", "left_anti")
+               .withColumn("canonical_url", canonical_url("resource_url")))
+    loose = (urls.select(canonical_url("url").alias("canonical_url"), "id").distinct()
+             .groupBy("canonical_url").agg(F.count(F.lit(1)).alias("resources")))
+    return per_url.join(loose, "canonical_url", "inner").select(
+        "resource_url", "canonical_url", "hits", "repositories", "resources")

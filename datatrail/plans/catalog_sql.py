@@ -198,3 +198,25 @@ SELECT resource_url, count(*) AS hits FROM search_hits WHERE resource_url IS NOT
 GROUP BY 1
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM search_hits WHERE resource_url IS NOT NULL)
 """
+
+URL_VARIANT_HITS = _with(r"""
+SELECT h.resource_url, h.canonical_url, h.hits, h.repositories, l.resources
+FROM (
+    SELECT resource_url, count(*) AS hits, count(DISTINCT repository) AS repositories,
+           regexp_replace(regexp_replace(regexp_replace(
+               lower(regexp_replace(resource_url, '^\s+|\s+$', '', 'g')),
+               '^http://', 'https://'), '[?#].*$', ''), '/+$', '') AS canonical_url
+    FROM search_hits
+    WHERE resource_url IS NOT NULL
+      AND resource_url NOT IN (SELECT url FROM clean)
+    GROUP BY resource_url
+) h
+JOIN (
+    SELECT canonical_url, count(*) AS resources FROM (
+        SELECT DISTINCT regexp_replace(regexp_replace(regexp_replace(
+                   lower(regexp_replace(url, '^\s+|\s+$', '', 'g')),
+                   '^http://', 'https://'), '[?#].*$', ''), '/+$', '') AS canonical_url, id
+        FROM clean)
+    GROUP BY canonical_url
+) l ON l.canonical_url = h.canonical_url
+""")

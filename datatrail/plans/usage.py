@@ -108,3 +108,10 @@ def first_seen_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """When each used resource was first seen in code search."""
     f = CatalogFlow(spark, base_dir)
     return usage.first_seen_usage(f.lineage, f.hits)
+
+
+def url_variant_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hits whose URL is a variant (case, scheme, query, trailing slash) of a
+    clean resource URL but not the URL itself."""
+    f = CatalogFlow(spark, base_dir)
+    return usage.url_variant_hits(f.clean_resources, f.hits)

@@ -48,6 +48,7 @@ JOBS = [
     (usage.usage_by_url_host, catalog_sql.USAGE_BY_URL_HOST),
     (usage.first_seen_usage, catalog_sql.FIRST_SEEN_USAGE),
     (usage.heavy_hitter_urls, catalog_sql.HEAVY_HITTER_URLS),
+    (usage.url_variant_hits, catalog_sql.URL_VARIANT_HITS),
 ]
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
