@@ -31,7 +31,7 @@ def searchable_urls(urls: DataFrame, column: str = "url") -> DataFrame:
     u = (urls.select(F.col(column).alias("resource_url"))
          .where(F.col("resource_url").rlike(r"^https?://\S*$"))
          .distinct())
-    return u.withColumn("_key", F.regexp_extract("resource_url", f"^[^{_D}]*", 0))
+    return u.withColumn("_key", _key_of(F.col("resource_url")))
 
 
 def code_lines(code_files: DataFrame) -> DataFrame:
@@ -58,18 +58,28 @@ def url_line_matches(code_files: DataFrame, urls: DataFrame, max_url_length: int
     # Zero-width matches at every token start; the lookahead captures the run.
     pattern = f"(?<![^{_D}])(?=(https?://\\S{{0,{run_len}}}))"
     lines = code_lines(code_files)
-    runs = (lines.select("file_id", "repository", "path", "line_number", "line",
-                         F.explode(F.array_distinct(F.regexp_extract_all("line", F.lit(pattern), 1)))
-                         .alias("_run"))
-            .withColumn("_key", F.regexp_extract("_run", f"^[^{_D}]*", 0)))
-    joined = runs.join(urls, "_key", "inner")
-    ulen = F.length("resource_url")
-    ok = (F.col("_run").startswith(F.col("resource_url"))
-          & ((F.length("_run") == ulen)
-             | F.col("_run").substr(ulen + 1, F.lit(1)).rlike(f"^[{_D}]$")))
-    return (joined.where(ok)
-            .select("file_id", "resource_url", "repository", "path", "line_number", "line")
-            .dropDuplicates(["file_id", "line_number", "resource_url"]))
+    runs = lines.withColumn(
+        "_runs", F.array_distinct(F.regexp_extract_all("line", F.lit(pattern), 1)))
+    # One row per line and distinct key, carrying that key's runs: a URL has
+    # one key, so each (line, URL) pair can match at most one row and no
+    # deduplication shuffle is needed after the join.
+    keyed = (runs.select("file_id", "repository", "path", "line_number", "line", "_runs",
+                         F.explode(F.array_distinct(F.transform("_runs", _key_of))).alias("_key"))
+             .withColumn("_runs", F.filter("_runs", lambda r: _key_of(r) == F.col("_key"))))
+    joined = keyed.join(urls, "_key", "inner")
+
+    def mentions(run):
+        ulen = F.length("resource_url")
+        return run.startswith(F.col("resource_url")) & (
+            (F.length(run) == ulen) | run.substr(ulen + 1, F.lit(1)).rlike(f"^[{_D}]$"))
+
+    return (joined.where(F.exists("_runs", mentions))
+            .select("file_id", "resource_url", "repository", "path", "line_number", "line"))
+
+
+def _key_of(run):
+    """Join key of a run or URL: its text up to the first delimiter."""
+    return F.regexp_extract(run, f"^[^{_D}]*", 0)
 
 
 def max_length(urls: DataFrame) -> int:
