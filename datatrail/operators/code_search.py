@@ -6,13 +6,12 @@ white space, quotes, backtick, brackets of all kinds, comma, semicolon, '|').
 So ``u/``, ``u?x`` and ``ul`` are different URLs.
 
 Instead of testing every line against every URL (a nested loop), each line is
-cut into candidate runs: from every 'http://' or 'https://' that starts a
-token, the following non-space text, bounded by the longest searched URL. The
-key of a run is its text up to the first delimiter; the key of a URL is the
-same prefix of the URL. Runs and URLs meet in an equi-join on that key, and a
-final check confirms the URL is a prefix of the run that ends at a delimiter
-or at the end of the run. This is exact, also for URLs that contain delimiter
-characters themselves.
+cut into tokens at delimiters, and the tokens that start with 'http://' or
+'https://' meet the URLs in an equi-join. A URL without delimiter characters
+is mentioned exactly when it equals a whole token. A URL that contains
+delimiters joins on its text up to the first delimiter, and is then confirmed
+against the line with a pattern that requires a delimiter or the line edge on
+both sides. This is exact for every URL.
 """
 
 from __future__ import annotations
@@ -31,7 +30,8 @@ def searchable_urls(urls: DataFrame, column: str = "url") -> DataFrame:
     u = (urls.select(F.col(column).alias("resource_url"))
          .where(F.col("resource_url").rlike(r"^https?://\S*$"))
          .distinct())
-    return u.withColumn("_key", _key_of(F.col("resource_url")))
+    return (u.withColumn("_key", _key_of(F.col("resource_url")))
+            .withColumn("_simple", F.col("_key") == F.col("resource_url")))
 
 
 def code_lines(code_files: DataFrame) -> DataFrame:
@@ -48,44 +48,31 @@ def code_lines(code_files: DataFrame) -> DataFrame:
                     F.regexp_replace("_raw", r"\r\z", "").alias("line")))
 
 
-def url_line_matches(code_files: DataFrame, urls: DataFrame, max_url_length: int) -> DataFrame:
+def url_line_matches(code_files: DataFrame, urls: DataFrame) -> DataFrame:
     """Every (file row, line, distinct URL) where the line mentions the URL.
 
-    ``urls`` comes from ``searchable_urls``; ``max_url_length`` is the length
-    of its longest URL and bounds the candidate runs.
+    ``urls`` comes from ``searchable_urls``. Each line yields each distinct
+    token once and a URL has one key, so every (line, URL) pair appears at
+    most once without a deduplication shuffle.
     """
-    run_len = max(int(max_url_length), 8)
-    # Zero-width matches at every token start; the lookahead captures the run.
-    pattern = f"(?<![^{_D}])(?=(https?://\\S{{0,{run_len}}}))"
+    token = f"(?<![^{_D}])(https?://[^{_D}]*)"
     lines = code_lines(code_files)
-    runs = lines.withColumn(
-        "_runs", F.array_distinct(F.regexp_extract_all("line", F.lit(pattern), 1)))
-    # One row per line and distinct key, carrying that key's runs: a URL has
-    # one key, so each (line, URL) pair can match at most one row and no
-    # deduplication shuffle is needed after the join.
-    keyed = (runs.select("file_id", "repository", "path", "line_number", "line", "_runs",
-                         F.explode(F.array_distinct(F.transform("_runs", _key_of))).alias("_key"))
-             .withColumn("_runs", F.filter("_runs", lambda r: _key_of(r) == F.col("_key"))))
+    keyed = lines.select(
+        "file_id", "repository", "path", "line_number", "line",
+        F.explode(F.array_distinct(F.regexp_extract_all("line", F.lit(token), 1))).alias("_key"))
     joined = keyed.join(urls, "_key", "inner")
-
-    def mentions(run):
-        ulen = F.length("resource_url")
-        return run.startswith(F.col("resource_url")) & (
-            (F.length(run) == ulen) | run.substr(ulen + 1, F.lit(1)).rlike(f"^[{_D}]$"))
-
-    return (joined.where(F.exists("_runs", mentions))
+    whole_token = F.col("resource_url") == F.col("_key")
+    # Regex-quote the URL, then require a delimiter or the line edge around it.
+    quoted = F.regexp_replace("resource_url", r"([\\\[\](){}.*+?^$|])", r"\\$1")
+    bounded = F.concat(F.lit(f"(?<![^{_D}])"), quoted, F.lit(f"(?![^{_D}])"))
+    found = whole_token | (~F.col("_simple") & F.regexp_like(F.col("line"), bounded))
+    return (joined.where(found)
             .select("file_id", "resource_url", "repository", "path", "line_number", "line"))
 
 
-def _key_of(run):
-    """Join key of a run or URL: its text up to the first delimiter."""
-    return F.regexp_extract(run, f"^[^{_D}]*", 0)
-
-
-def max_length(urls: DataFrame) -> int:
-    """Length of the longest searched URL (one number to the driver)."""
-    row = urls.agg(F.max(F.length("resource_url")).alias("m")).first()
-    return int(row["m"] or 0)
+def _key_of(text):
+    """Join key of a URL: its text up to the first delimiter."""
+    return F.regexp_extract(text, f"^[^{_D}]*", 0)
 
 
 def file_hits(line_matches: DataFrame) -> DataFrame:

@@ -16,8 +16,7 @@ def _line_matches(spark: SparkSession, base_dir: str, json_only: bool) -> DataFr
     f = CatalogFlow(spark, base_dir)
     source = f.json_resources if json_only else f.clean_resources
     urls = code_search.searchable_urls(source, "url")
-    longest = code_search.max_length(urls)
-    return code_search.url_line_matches(f.tables.code_files, urls, longest)
+    return code_search.url_line_matches(f.tables.code_files, urls)
 
 
 def url_line_matches(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def test_made_up_lines(spark):
     assert {r["resource_url"] for r in urls.collect()} == {
         "https://d.example/a.json", "http://d.example/a.json", "https://d.example/b(1).csv",
         "https://d.example/b"}
-    got = {tuple(r) for r in code_search.url_line_matches(files, urls, code_search.max_length(urls)).collect()}
+    got = {tuple(r) for r in code_search.url_line_matches(files, urls).collect()}
     searchable = [u for u in URLS if re.match(r"^https?://\S*$", u)]
     assert got == brute_force([dict(zip(("file_id", "repository", "path", "content"), f)) for f in FILES],
                               searchable)
