@@ -110,17 +110,22 @@ def load_pages(spark: SparkSession, pages: DataFrame, root: str) -> str:
         return ""
     good = staged.where(F.col("_good"))
     pkgs = good.select(*P.PAGE_COLUMNS, F.posexplode("_doc.result.results").alias("position", "pkg"))
-    storage.write_batch(P.shred_datasets(pkgs, "site", "file_name"), root, "datasets", batch)
-    storage.write_batch(P.shred_resources(pkgs, "site"), root, "resources", batch)
-    storage.write_batch(P.shred_organizations(pkgs), root, "organizations", batch)
-    storage.write_batch(P.shred_tags(pkgs), root, "tags", batch)
-    storage.write_batch(P.shred_groups(pkgs), root, "groups", batch)
-    storage.write_batch(P.shred_extras(pkgs), root, "extras", batch)
-    storage.write_batch(P.shred_relationships(pkgs), root, "relationships", batch)
-    bad = staged.where(~F.col("_good"))
-    storage.write_batch(bad.select("file_name", "site", "run", "page_offset",
-                                   F.col("_reason").alias("reason")), root, "quarantine", batch)
-    storage.write_batch(staged.select("file_name", "site", "run"), root, "files", batch)
+    bad = staged.where(~F.col("_good")).select(
+        "file_name", "site", "run", "page_offset", F.col("_reason").alias("reason"))
+    tables = {
+        "datasets": P.shred_datasets(pkgs, "site", "file_name"),
+        "resources": P.shred_resources(pkgs, "site"),
+        "organizations": P.shred_organizations(pkgs),
+        "tags": P.shred_tags(pkgs),
+        "groups": P.shred_groups(pkgs),
+        "extras": P.shred_extras(pkgs),
+        "relationships": P.shred_relationships(pkgs),
+        "quarantine": bad,
+        "files": staged.select("file_name", "site", "run"),
+    }
+    storage.run_concurrently([
+        (lambda df=df, name=name: storage.write_batch(df, root, name, batch))
+        for name, df in tables.items()])
     storage.commit(spark, root, batch)
     return batch
 

@@ -24,8 +24,7 @@ def build_clean_layer(spark: SparkSession, tables: Tables, root: str) -> dict[st
     store the report. Test failures are reported; they never stop the job or
     remove rows. Returns the stored tables read back."""
     def store(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
-        return spark.read.parquet(f"{root}/{name}")
+        return storage.materialize_table(df, root, name)
 
     clean_res = store(clean.clean_resources(tables.catalog_resources), "clean_resources")
     json_res = store(clean.json_resources(clean_res), "json_resources")
@@ -53,8 +52,7 @@ def build_final_layer(spark: SparkSession, tables: Tables, root: str) -> dict[st
     layer = build_clean_layer(spark, tables, f"{root}/clean")
 
     def store(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{root}/final/{name}")
-        return spark.read.parquet(f"{root}/final/{name}")
+        return storage.materialize_table(df, f"{root}/final", name)
 
     final_ds = store(layer["clean_datasets"], "datasets")
     final_org = store(layer["clean_organizations"], "organizations")
@@ -77,11 +75,12 @@ def build_final_layer(spark: SparkSession, tables: Tables, root: str) -> dict[st
 def export_final_tables(final: dict[str, DataFrame], root: str, fmt: str = "parquet") -> DataFrame:
     """Export every final table as a file set; return (table_name, rows) with
     the rows counted from the files read back."""
-    counted = []
-    for name, df in final.items():
-        back = storage.export_table(df, f"{root}/{name}", fmt)
-        counted.append(back.agg(F.count(F.lit(1)).alias("rows"))
-                       .select(F.lit(name).alias("table_name"), "rows"))
+    names = list(final)
+    backs = storage.run_concurrently([
+        (lambda name=name: storage.export_table(final[name], f"{root}/{name}", fmt))
+        for name in names])
+    counted = [back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+               for name, back in zip(names, backs)]
     return reduce(DataFrame.unionByName, counted)
 
 

@@ -55,14 +55,16 @@ def line_matches_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return search.line_matches_ingest(read_table(spark, base_dir, "search_hits"))
 
 
-def consolidate(spark: SparkSession, hits: DataFrame, root: str) -> DataFrame:
+def consolidate(spark: SparkSession, hits: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
     """Replace the consolidated search-results table with every staged hit
     and return the per-batch summary read back from it. Rerunning after new
-    batches replaces the table, so no batch is ever held twice."""
-    table = f"{root}/search_results"
-    (hits.select("batch_id", "fetched_at", "resource_url", "repository", "path")
-     .write.mode("overwrite").parquet(table))
-    return search.batch_summary(spark.read.parquet(table))
+    batches replaces the table, so no batch is ever held twice. ``fmt`` is
+    any file format Spark can write (a table format whose connector is
+    installed works the same way)."""
+    table = storage.materialize_table(
+        hits.select("batch_id", "fetched_at", "resource_url", "repository", "path"),
+        root, "search_results", fmt)
+    return search.batch_summary(table)
 
 
 def consolidate_search_batches(spark: SparkSession, base_dir: str) -> DataFrame:

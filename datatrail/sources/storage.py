@@ -28,6 +28,21 @@ def batch_label(now: dt.datetime | None = None) -> str:
     return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:6]
 
 
+def materialize_table(df: DataFrame, layer_root: str, name: str,
+                      fmt: str = "parquet") -> DataFrame:
+    """Replace table ``name`` of a layer with ``df`` and return it read back,
+    so later steps start from the stored table instead of recomputing it."""
+    path = f"{layer_root}/{name}"
+    df.write.mode("overwrite").format(fmt).save(path)
+    return df.sparkSession.read.format(fmt).load(path)
+
+
+def layer_table_scan(spark: SparkSession, layer_root: str, name: str,
+                     fmt: str = "parquet") -> DataFrame:
+    """Read table ``name`` of this or another layer."""
+    return spark.read.format(fmt).load(f"{layer_root}/{name}")
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a Parquet table, or an empty frame of ``schema`` when the table
     has not been written yet."""
@@ -39,6 +54,18 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) ->
         return spark.createDataFrame([], schema)
 
 
+def run_concurrently(actions, max_workers: int = 4) -> list:
+    """Run independent Spark actions (such as writes of different tables) as
+    concurrent jobs from a few driver threads; one SparkContext schedules
+    them side by side on the cluster. Returns the results in order and
+    raises the first error."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(action) for action in actions]
+        return [f.result() for f in futures]
+
+
 def write_partition(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
     """Write rows under ``partition_col`` partitions, replacing only the
     partitions present in ``df`` (a replay of a batch replaces it)."""
