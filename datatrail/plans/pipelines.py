@@ -54,18 +54,27 @@ def build_final_layer(spark: SparkSession, tables: Tables, root: str) -> dict[st
     def store(df: DataFrame, name: str) -> DataFrame:
         return storage.materialize_table(df, f"{root}/final", name)
 
-    final_ds = store(layer["clean_datasets"], "datasets")
-    final_org = store(layer["clean_organizations"], "organizations")
-    hits = store(search.search_results_ingest(tables.search_hits), "search_results")
+    final_ds, final_org, hits = storage.run_concurrently([
+        lambda: store(layer["clean_datasets"], "datasets"),
+        lambda: store(layer["clean_organizations"], "organizations"),
+        lambda: store(search.search_results_ingest(tables.search_hits), "search_results"),
+    ])
     lin = store(lineage.resources_with_lineage(layer["clean_resources"], final_ds, final_org),
                 "resources_with_lineage")
-    ds_counts = store(counts.by_resource_count(
-        counts.dataset_resource_counts(counts.resources_per_package(lin), final_ds)),
-        "dataset_resource_counts")
-    org_counts = store(counts.by_resource_count(
-        counts.organization_resource_counts(counts.resources_per_owner(ds_counts), final_org)),
-        "organization_resource_counts")
-    mapping = store(lineage.resource_repository_mappings(lin, hits), "resource_repository_mappings")
+
+    def count_tables():
+        ds_counts = store(counts.by_resource_count(
+            counts.dataset_resource_counts(counts.resources_per_package(lin), final_ds)),
+            "dataset_resource_counts")
+        org_counts = store(counts.by_resource_count(
+            counts.organization_resource_counts(counts.resources_per_owner(ds_counts), final_org)),
+            "organization_resource_counts")
+        return ds_counts, org_counts
+
+    (ds_counts, org_counts), mapping = storage.run_concurrently([
+        count_tables,
+        lambda: store(lineage.resource_repository_mappings(lin, hits), "resource_repository_mappings"),
+    ])
     return {"datasets": final_ds, "organizations": final_org, "search_results": hits,
             "resources_with_lineage": lin, "dataset_resource_counts": ds_counts,
             "organization_resource_counts": org_counts,
