@@ -144,3 +144,48 @@ def test_tables_match_python_parse(spark, folder):
                  if isinstance(p.get("organization"), dict) and p["organization"].get("id") is not None}
     assert {r["id"] for r in P.shred_organizations(pkgs).collect()} == want_orgs
     assert P.quarantine_bad_pages(pages).count() == n_pages - len(good)
+
+
+def _typed(value, kind):
+    if kind == "string":
+        return value if isinstance(value, str) else None
+    if kind == "boolean":
+        return value if isinstance(value, bool) else None
+    if kind == "bigint":
+        return value if isinstance(value, int) and not isinstance(value, bool) else None
+    if kind == "timestamp_ntz":
+        if not isinstance(value, str):
+            return None
+        try:
+            parsed = dt.datetime.fromisoformat(value)
+        except ValueError:
+            return None
+        return parsed if parsed.tzinfo is None else None
+    raise ValueError(kind)
+
+
+def _python_rows(obj, fields):
+    return tuple(_typed(obj.get(f.name), f.dataType.simpleString()) for f in fields)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_shredded_rows_match_python_parse(spark, folder):
+    from datatrail.schemas import DATASET_SCHEMA, ORGANIZATION_SCHEMA, RESOURCE_SCHEMA
+    base = os.path.join(data_root(), folder)
+    _, good = _python_pages(base)
+    pkgs = P.packages(read_table(spark, base, "catalog_pages"))
+    packages = [p for _, results in good for p in results]
+    want_ds = Counter(_python_rows(p, DATASET_SCHEMA.fields) for p in packages)
+    assert Counter(tuple(r) for r in P.shred_datasets(pkgs).collect()) == want_ds
+    want_res = Counter(_python_rows(r, RESOURCE_SCHEMA.fields)
+                       for p in packages for r in (p.get("resources") or []))
+    assert Counter(tuple(r) for r in P.shred_resources(pkgs).collect()) == want_res
+    occurrences = {}
+    for p in packages:
+        org = p.get("organization")
+        if isinstance(org, dict) and org.get("id") is not None:
+            occurrences.setdefault(org["id"], set()).add(_python_rows(org, ORGANIZATION_SCHEMA.fields))
+    got = {r["id"]: tuple(r) for r in P.shred_organizations(pkgs).collect()}
+    assert set(got) == set(occurrences)
+    for org_id, rows in occurrences.items():
+        assert got[org_id] in rows
