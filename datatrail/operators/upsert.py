@@ -23,20 +23,28 @@ def newest_per_id(rows: DataFrame) -> DataFrame:
             .select("id", "_w.name", "_w.title", "_w.owner_org", "_w.metadata_modified"))
 
 
-def merge_latest(spark: SparkSession, rows: DataFrame, root: str,
-                 current: DataFrame | None) -> DataFrame:
-    """Merge new dataset rows into the current-state table.
+def merge_into(spark: SparkSession, rows: DataFrame, root: str, current: DataFrame | None,
+               pick) -> DataFrame:
+    """Merge ``rows`` into the current-state table with the keyed rule
+    ``pick`` (a function from the union of old and new rows to the merged
+    table).
 
     Each merge writes a new version folder under ``root`` and returns it read
-    back; the previous version stays readable until the new one is complete.
+    back; the previous version stays readable until the new one is complete,
+    so a failed merge leaves the table as it was.
     """
-    incoming = rows.select(*UPSERT_COLUMNS)
-    merged = newest_per_id(incoming if current is None else current.unionByName(incoming))
+    merged = pick(rows if current is None else current.unionByName(rows))
     path = f"{root}/version={storage.batch_label()}"
     merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+def merge_latest(spark: SparkSession, rows: DataFrame, root: str,
+                 current: DataFrame | None) -> DataFrame:
+    """Merge new dataset rows into the current-state datasets table."""
+    return merge_into(spark, rows.select(*UPSERT_COLUMNS), root, current, newest_per_id)
+
+
 def run_diff(rows: DataFrame, before: str, after: str) -> DataFrame:
     """(site, id, change) for ids only in ``after`` ('added'), only in
     ``before`` ('removed'), or in both with a different greatest

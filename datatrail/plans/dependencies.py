@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from datatrail.operators import dependencies as D
-from datatrail.operators import graph
+from datatrail.operators import graph, upsert
 from datatrail.session import work_dir
 from datatrail.sources.tables import Tables
 
@@ -60,8 +60,12 @@ def repository_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repo_stats_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Repository statistics, latest fetch per repo_id."""
-    return D.repo_stats_latest(Tables(spark, base_dir).repo_stats)
+    """Merge the fetched repository statistics into a current statistics
+    table that keeps the latest fetch per repo_id."""
+    fetches = Tables(spark, base_dir).repo_stats.select(
+        "repo_id", "repository", "stars", "forks", "license", "fetched_at")
+    return upsert.merge_into(spark, fetches, work_dir(spark, "repo-stats"), None,
+                             D.repo_stats_latest)
 
 
 def pypi_dependency_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -159,7 +159,13 @@ def catalog_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def snapshot_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the pages, write one immutable snapshot of the raw datasets per
-    site, and report the rows read back from each snapshot."""
+    site, and report the rows read back from each snapshot.
+
+    Snapshots live in ``site=/snapshot=`` partitions written in append mode,
+    so older snapshots and other sites are never touched. The read-back
+    filters on the new label, which prunes every other snapshot's folder,
+    and counts each site's partition.
+    """
     root = work_dir(spark, "snapshot")
     pages = read_table(spark, base_dir, "catalog_pages")
     load_pages(spark, pages, root)

@@ -74,3 +74,17 @@ def test_latest_stats_are_order_independent(spark):
     a = D.repo_stats_latest(stats).collect()
     b = D.repo_stats_latest(stats.orderBy("fetched_at", ascending=False).repartition(3)).collect()
     assert a == b and a[0]["stars"] == 9
+
+
+def test_stats_merge_in_batches(spark, scratch):
+    from datatrail.operators import upsert
+    *_, stats = tables(spark)
+    newer = stats.where("stars = 9")
+    older = stats.where("stars = 5")
+    a = upsert.merge_into(spark, newer, f"{scratch}/a",
+                          upsert.merge_into(spark, older, f"{scratch}/a", None, D.repo_stats_latest),
+                          D.repo_stats_latest)
+    b = upsert.merge_into(spark, older, f"{scratch}/b",
+                          upsert.merge_into(spark, newer, f"{scratch}/b", None, D.repo_stats_latest),
+                          D.repo_stats_latest)
+    assert a.collect() == b.collect() == D.repo_stats_latest(stats).collect()
