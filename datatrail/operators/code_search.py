@@ -28,7 +28,7 @@ def searchable_urls(urls: DataFrame, column: str = "url") -> DataFrame:
     """Distinct URLs that start with http:// or https:// and hold no white
     space, with their join key."""
     u = (urls.select(F.col(column).alias("resource_url"))
-         .where(F.col("resource_url").rlike(r"^https?://\S*$"))
+         .where(F.col("resource_url").rlike(r"^https?://\S*\z"))
          .distinct())
     return (u.withColumn("_key", _key_of(F.col("resource_url")))
             .withColumn("_simple", F.col("_key") == F.col("resource_url")))

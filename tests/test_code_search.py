@@ -44,7 +44,8 @@ FILES = [
     (8, "r/d", "h.txt", "[https://d.example/b(1).csv](https://d.example/b)"),
 ]
 URLS = ["https://d.example/a.json", "http://d.example/a.json", "https://d.example/b(1).csv",
-        "https://d.example/b", "https://d.example/a b.json", "ftp://d.example/a.json"]
+        "https://d.example/b", "https://d.example/a b.json", "ftp://d.example/a.json",
+        "https://d.example/c.json\n"]
 
 
 def test_made_up_lines(spark):
@@ -54,7 +55,7 @@ def test_made_up_lines(spark):
         "https://d.example/a.json", "http://d.example/a.json", "https://d.example/b(1).csv",
         "https://d.example/b"}
     got = {tuple(r) for r in code_search.url_line_matches(files, urls).collect()}
-    searchable = [u for u in URLS if re.match(r"^https?://\S*$", u)]
+    searchable = [u for u in URLS if re.match(r"^https?://\S*\Z", u, re.ASCII)]
     assert got == brute_force([dict(zip(("file_id", "repository", "path", "content"), f)) for f in FILES],
                               searchable)
     by_file = {(g[0], g[1]) for g in got}
@@ -69,7 +70,7 @@ def test_made_up_lines(spark):
 def test_matches_brute_force_on_tables(spark, folder):
     base = os.path.join(data_root(), folder)
     clean = catalog.dedup_resources(spark, base).select("url").distinct().collect()
-    urls = {r["url"] for r in clean if r["url"] and re.match(r"^https?://\S*$", r["url"])}
+    urls = {r["url"] for r in clean if r["url"] and re.match(r"^https?://\S*\Z", r["url"], re.ASCII)}
     files = spark.read.parquet(f"{base}/code_files.parquet").collect()
     got = {tuple(r) for r in search.url_line_matches(spark, base).collect()}
     assert got == brute_force(files, urls)
