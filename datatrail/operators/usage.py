@@ -151,3 +151,25 @@ def url_variant_hits(clean: DataFrame, hits: DataFrame) -> DataFrame:
              .groupBy("canonical_url").agg(F.count(F.lit(1)).alias("resources")))
     return per_url.join(loose, "canonical_url", "inner").select(
         "resource_url", "canonical_url", "hits", "repositories", "resources")
+
+
+def dataset_license_usage(usage: DataFrame, clean_ds: DataFrame, repo_stats: DataFrame) -> DataFrame:
+    """Which data licenses reach which code licenses.
+
+    For each pair (license of a used clean dataset, license of the using
+    repository's latest statistics fetch; NULL when unknown): the distinct
+    datasets and repositories behind it. A dataset whose repeated rows carry
+    different licenses counts under each. Distinct counts are planned as
+    two-level aggregations, so a hot license pair is spread over tasks.
+    """
+    used = usage.select("dataset_id", "repository").where(
+        F.col("dataset_id").isNotNull() & F.col("repository").isNotNull()).distinct()
+    ds_license = (clean_ds.select(F.col("id").alias("dataset_id"),
+                                  F.col("license_id").alias("dataset_license")).distinct())
+    repo_license = latest_by(repo_stats.where(F.col("repository").isNotNull()),
+                             "repository", "fetched_at", ["license"]).select(
+        "repository", F.col("license").alias("repository_license"))
+    rows = used.join(ds_license, "dataset_id", "inner").join(repo_license, "repository", "left")
+    return rows.groupBy("dataset_license", "repository_license").agg(
+        F.count_distinct("dataset_id").alias("datasets"),
+        F.count_distinct("repository").alias("repositories"))

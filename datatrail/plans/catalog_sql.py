@@ -220,3 +220,18 @@ JOIN (
     GROUP BY canonical_url
 ) l ON l.canonical_url = h.canonical_url
 """)
+
+DATASET_LICENSE_USAGE = _with("""
+SELECT d.license_id AS dataset_license, s.license AS repository_license,
+       count(DISTINCT u.dataset_id) AS datasets, count(DISTINCT u.repository) AS repositories
+FROM (SELECT DISTINCT dataset_id, repository FROM mapping
+      WHERE dataset_id IS NOT NULL AND repository IS NOT NULL) u
+JOIN (SELECT DISTINCT id, license_id FROM clean_ds) d ON d.id = u.dataset_id
+LEFT JOIN (
+    SELECT repository, license FROM (
+        SELECT repository, license, row_number() OVER (
+            PARTITION BY repository ORDER BY fetched_at DESC NULLS LAST, license DESC NULLS LAST) AS rn
+        FROM repo_stats WHERE repository IS NOT NULL) WHERE rn = 1
+) s ON s.repository = u.repository
+GROUP BY 1, 2
+""")

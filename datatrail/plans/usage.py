@@ -115,3 +115,9 @@ def url_variant_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     clean resource URL but not the URL itself."""
     f = CatalogFlow(spark, base_dir)
     return usage.url_variant_hits(f.clean_resources, f.hits)
+
+
+def dataset_license_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct datasets and repositories per (data license, code license)."""
+    f = CatalogFlow(spark, base_dir)
+    return usage.dataset_license_usage(f.usage, f.clean_datasets, f.tables.repo_stats)

@@ -49,6 +49,7 @@ JOBS = [
     (usage.first_seen_usage, catalog_sql.FIRST_SEEN_USAGE),
     (usage.heavy_hitter_urls, catalog_sql.HEAVY_HITTER_URLS),
     (usage.url_variant_hits, catalog_sql.URL_VARIANT_HITS),
+    (usage.dataset_license_usage, catalog_sql.DATASET_LICENSE_USAGE),
 ]
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
