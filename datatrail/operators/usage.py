@@ -173,3 +173,27 @@ def dataset_license_usage(usage: DataFrame, clean_ds: DataFrame, repo_stats: Dat
     return rows.groupBy("dataset_license", "repository_license").agg(
         F.count_distinct("dataset_id").alias("datasets"),
         F.count_distinct("repository").alias("repositories"))
+
+
+def organization_reach_over_time(lineage: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per organization (NULL: resources without one) and calendar month:
+    repositories first seen using its resources that month, and the running
+    total.
+
+    Hits shrink to the first sighting per (URL, repository) before any join,
+    and the running total is a window per organization over at most one row
+    per month, so no group grows with the number of hits.
+    """
+    first_hit = (hits.where(F.col("resource_url").isNotNull() & F.col("repository").isNotNull())
+                 .groupBy(F.col("resource_url").alias("url"), "repository")
+                 .agg(F.min("fetched_at").alias("_first")))
+    owners = lineage.select("url", "organization_id").distinct()
+    first_use = (owners.join(first_hit, "url", "inner")
+                 .groupBy("organization_id", "repository").agg(F.min("_first").alias("_first")))
+    per_month = (first_use.groupBy("organization_id",
+                                   F.trunc(F.to_date("_first"), "month").alias("month"))
+                 .agg(F.count(F.lit(1)).alias("new_repositories")))
+    running = (Window.partitionBy("organization_id").orderBy("month")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return per_month.select("organization_id", "month", "new_repositories",
+                            F.sum("new_repositories").over(running).cast("bigint").alias("repositories"))

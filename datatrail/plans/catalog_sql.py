@@ -235,3 +235,19 @@ LEFT JOIN (
 ) s ON s.repository = u.repository
 GROUP BY 1, 2
 """)
+
+ORGANIZATION_REACH_OVER_TIME = _with("""
+SELECT organization_id, month, new_repositories,
+       CAST(sum(new_repositories) OVER (PARTITION BY organization_id ORDER BY month
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS repositories
+FROM (
+    SELECT organization_id, CAST(date_trunc('month', first_use) AS DATE) AS month,
+           count(*) AS new_repositories
+    FROM (
+        SELECT o.organization_id, h.repository, min(h.fetched_at) AS first_use
+        FROM (SELECT DISTINCT url, organization_id FROM lineage) o
+        JOIN search_hits h ON h.resource_url = o.url
+        WHERE h.repository IS NOT NULL
+        GROUP BY 1, 2)
+    GROUP BY 1, 2)
+""")

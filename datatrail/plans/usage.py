@@ -121,3 +121,9 @@ def dataset_license_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct datasets and repositories per (data license, code license)."""
     f = CatalogFlow(spark, base_dir)
     return usage.dataset_license_usage(f.usage, f.clean_datasets, f.tables.repo_stats)
+
+
+def organization_reach_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repositories first reached per organization and month, with totals."""
+    f = CatalogFlow(spark, base_dir)
+    return usage.organization_reach_over_time(f.lineage, f.hits)

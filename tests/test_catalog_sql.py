@@ -50,6 +50,7 @@ JOBS = [
     (usage.heavy_hitter_urls, catalog_sql.HEAVY_HITTER_URLS),
     (usage.url_variant_hits, catalog_sql.URL_VARIANT_HITS),
     (usage.dataset_license_usage, catalog_sql.DATASET_LICENSE_USAGE),
+    (usage.organization_reach_over_time, catalog_sql.ORGANIZATION_REACH_OVER_TIME),
 ]
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
