@@ -47,17 +47,47 @@ def left_join_non_null(left: DataFrame, right: DataFrame, left_key: str,
     return keyed.unionByName(unkeyed)
 
 
-def resource_repository_mappings(lineage: DataFrame, hits: DataFrame) -> DataFrame:
+def resource_repository_mappings(lineage: DataFrame, hits: DataFrame,
+                                 chunk_rows: int = 1 << 20) -> DataFrame:
     """Each lineage row joined to every hit of exactly its URL.
 
     The result is a bag: m lineage rows and n hits on one URL give m x n rows.
     URLs match byte for byte, with no folding of case, scheme or trailing
-    slash. A hot URL is handled by adaptive skew-join splitting of the hit side.
+    slash.
+
+    Both sides are counted before the shuffle (hits per URL and repository,
+    lineage rows per distinct row), so a URL holding a large share of all
+    hits moves one row per repository instead of one per hit. The joined
+    counts are then expanded back into rows in chunks of at most
+    ``chunk_rows``, spread over tasks, so no task produces an unbounded group.
+    """
+    res = (lineage.groupBy(F.col("id").alias("resource_id"), "url", "dataset_id", "organization_id")
+           .agg(F.count(F.lit(1)).alias("_m")))
+    h = (hits.where(F.col("resource_url").isNotNull())
+         .groupBy(F.col("resource_url").alias("url"), "repository")
+         .agg(F.count(F.lit(1)).alias("_n")))
+    pairs = res.join(h, "url", "inner").select(
+        "resource_id", "repository", "dataset_id", "organization_id",
+        (F.col("_m") * F.col("_n")).alias("_copies"))
+    return expand_counts(pairs, "_copies", chunk_rows)
+
+
+def expand_counts(df: DataFrame, count_col: str, chunk_rows: int) -> DataFrame:
+    """Turn each row with a count of k into k copies (without the count).
+
+    Rows are first cut into chunks of at most ``chunk_rows`` copies and the
+    chunks are spread by hash, so one row with a huge count is expanded by
+    many tasks.
     """
-    res = lineage.select(F.col("id").alias("resource_id"), "url", "dataset_id", "organization_id")
-    h = hits.select("resource_url", "repository")
-    return (res.join(h, res["url"] == h["resource_url"], "inner")
-            .select("resource_id", "repository", "dataset_id", "organization_id"))
+    cols = [c for c in df.columns if c != count_col]
+    n = F.col(count_col)
+    last = ((n - 1) / F.lit(chunk_rows)).cast("bigint")
+    chunks = (df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+              .withColumn("_size", F.least(F.lit(chunk_rows).cast("bigint"),
+                                           n - F.col("_chunk") * F.lit(chunk_rows))))
+    spread = chunks.repartition(*[F.col(c) for c in cols], F.col("_chunk"))
+    return spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_size"))).alias("_i")) \
+        .drop("_i")
 
 
 def distinct_usage(lineage: DataFrame, hits: DataFrame) -> DataFrame:

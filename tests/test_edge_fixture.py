@@ -91,3 +91,12 @@ def test_repeated_organization_multiplies_rows(spark):
     t = chain(spark, organizations=EDGE_ORGANIZATIONS + ["o1"])
     assert t["lineage"].count() == 15
     assert bag(t["orc"], "id", "resources_count")[("o1", 10)] == 2
+
+
+def test_mapping_expands_counts_in_chunks(spark):
+    t = chain(spark)
+    res, _, _, hits = edge_tables(spark)
+    chunked = lineage.resource_repository_mappings(t["lineage"], hits, chunk_rows=1)
+    assert bag(chunked, "resource_id", "repository", "dataset_id", "organization_id") == \
+        bag(t["mapping"], "resource_id", "repository", "dataset_id", "organization_id")
+    assert chunked.count() == 10
