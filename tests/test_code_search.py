@@ -76,3 +76,12 @@ def test_matches_brute_force_on_tables(spark, folder):
     assert got == brute_force(files, urls)
     hits = {tuple(r) for r in search.url_search_all(spark, base).collect()}
     assert hits == {(g[1], g[2], g[3]) for g in got}
+
+
+def test_json_subset_and_stored_job(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    every = {tuple(r) for r in search.url_search_all(spark, base).collect()}
+    json_urls = {r["url"] for r in catalog.json_resources(spark, base).select("url").collect()}
+    assert {tuple(r) for r in search.url_search_json(spark, base).collect()} == {
+        h for h in every if h[0] in json_urls}
+    assert {tuple(r) for r in search.code_search_job(spark, base).collect()} == every
