@@ -50,11 +50,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     long paths converge in few rounds. Per-node minima are aggregations with
     map-side combining, so a hub node is never gathered into one task.
     """
-    und = (edges.select("src", "dst")
-           .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    e = edges.select("src", "dst").checkpoint()
+    und = (e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
            .where(F.col("src") != F.col("dst")).distinct())
     und = und.checkpoint()
-    nodes = graph_nodes(edges)
+    nodes = graph_nodes(e)
     start = (und.groupBy("src").agg(F.min("dst").alias("_m"))
              .withColumnRenamed("src", "node"))
     labels = (nodes.join(start, "node", "left")
@@ -89,11 +89,11 @@ def node_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     is exact after (longest path + 1) rounds on an acyclic graph such as the
     usage graph, and converges geometrically otherwise.
     """
-    e = edges.select("src", "dst").distinct()
+    e = edges.select("src", "dst").distinct().checkpoint()
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     w = e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w"))
     w = w.checkpoint()
-    nodes = graph_nodes(edges).checkpoint()
+    nodes = graph_nodes(e).checkpoint()
     x = nodes.select("node", F.lit(1.0).alias("x"))
     for _ in range(max_rounds):
         spread = (w.join(x.withColumnRenamed("node", "src"), "src")
