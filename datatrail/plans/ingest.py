@@ -74,14 +74,19 @@ def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dataset_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current-state datasets keyed by id, merged run by run, newest
-    metadata winning."""
+    """Current-state datasets keyed by id, merged one download run at a time
+    (in order of first fetch), newest metadata winning. The merge rule does
+    not depend on the order, so the result equals one merge of all pages."""
     pages = read_table(spark, base_dir, "catalog_pages")
     root = work_dir(spark, "dataset-upsert")
+    runs = [r["run"] for r in pages.groupBy("run").agg(F.min("fetched_at").alias("_t"))
+            .orderBy("_t", "run").collect()]
     current = None
-    for run in ("run1", "run2"):
+    for run in runs:
         rows = P.shred_datasets(P.packages(pages.where(F.col("run") == run)))
         current = upsert.merge_latest(spark, rows, f"{root}/datasets", current)
+    if current is None:
+        return upsert.newest_per_id(P.shred_datasets(P.packages(pages)))
     return current
 
 
