@@ -1,6 +1,6 @@
 """Download every page of a portal's package search as landed page rows.
 
-A Python data source: the driver asks the portal once for the total number
+A Python data source: the Spark driver asks the portal once for the total number
 of packages, plans the page offsets, and hands each executor task a range of
 offsets to fetch. Pages are fetched with retries; a page that still fails is
 landed with its error body, so quarantine can list it for another attempt.
