@@ -172,3 +172,42 @@ def transitive_dependents(dependencies: DataFrame, work: str, max_rounds: int =
             .select("ecosystem", "package", "direct_dependents",
                     F.coalesce("transitive_dependents", F.lit(0)).cast("bigint")
                     .alias("transitive_dependents")))
+
+
+def approx_transitive_dependents(dependencies: DataFrame, lg_k: int = 12,
+                                 max_rounds: int = 200) -> DataFrame:
+    """Estimated number of packages that depend on each package directly or
+    through any chain, with state bounded per package.
+
+    The exact count needs every (ancestor, package) pair, which grows with the
+    square of a registry. Here each package keeps one HyperLogLog sketch of
+    its dependents (2^lg_k registers, a few KB); every round a package merges
+    the sketches of its direct dependents into its own, until no sketch
+    changes its estimate (as many rounds as the longest shortest dependency
+    chain). The
+    relative error is about 1.04 / sqrt(2^lg_k), 1.6% at the default. A
+    package on a dependency cycle also counts itself.
+    """
+    edges = (dependencies.where(F.col("dependent").isNotNull() & F.col("dependency").isNotNull()
+                                & (F.col("dependent") != F.col("dependency")))
+             .select("ecosystem", F.col("dependent").alias("src"), F.col("dependency").alias("dst"))
+             .distinct().checkpoint())
+    sketches = (edges.groupBy("ecosystem", F.col("dst").alias("package"))
+                .agg(F.hll_sketch_agg("src", lg_k).alias("sk"))
+                .checkpoint())
+    for _ in range(max_rounds):
+        inherited = (edges.join(sketches.withColumnRenamed("package", "src"), ["ecosystem", "src"])
+                     .select("ecosystem", F.col("dst").alias("package"), "sk"))
+        merged = (sketches.unionByName(inherited)
+                  .groupBy("ecosystem", "package").agg(F.hll_union_agg("sk").alias("sk")))
+        # Merging re-encodes sketches, so rounds are compared by estimate: new
+        # registers always move the estimate, and a sketch whose registers did
+        # not change has nothing new to pass on.
+        step = (merged.join(sketches.withColumnRenamed("sk", "_old"), ["ecosystem", "package"])
+                .checkpoint())
+        changed = step.where(F.hll_sketch_estimate("sk") != F.hll_sketch_estimate("_old")).count()
+        sketches = step.select("ecosystem", "package", "sk")
+        if changed == 0:
+            return sketches.select("ecosystem", "package",
+                                   F.hll_sketch_estimate("sk").alias("transitive_dependents"))
+    raise RuntimeError(f"sketch propagation did not settle in {max_rounds} rounds")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from datatrail.operators import dependencies as D
 from datatrail.operators import graph, upsert
-from datatrail.session import work_dir
+from datatrail.session import checkpoint_dir, work_dir
 from datatrail.sources.tables import Tables
 
 
@@ -98,3 +98,10 @@ def reverse_dependency_resolution(spark: SparkSession, base_dir: str) -> DataFra
         f"{root}/manifest_parse_failures")
     flow.repository_packages().write.mode("overwrite").parquet(f"{root}/repository_packages")
     return spark.read.parquet(f"{root}/repository_packages")
+
+
+def approx_transitive_dependents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated transitive dependents per registry package, for registries
+    too large for the exact closure."""
+    checkpoint_dir(spark)
+    return graph.approx_transitive_dependents(Tables(spark, base_dir).registry_dependencies)

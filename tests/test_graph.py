@@ -101,3 +101,18 @@ def test_transitive_dependents_with_cycles(spark, scratch):
         seen.discard(pkg)
         want[(eco, pkg)] = (len(direct), len(seen))
     assert got == want
+
+
+def test_sketched_transitive_counts_track_exact_ones(spark, scratch):
+    import os
+    from tests.conftest import data_root
+    base = os.path.join(data_root(), "sf0.01")
+    deps = spark.read.parquet(f"{base}/registry_dependencies.parquet")
+    exact = {(r["ecosystem"], r["package"]): r["transitive_dependents"]
+             for r in graph.transitive_dependents(deps, scratch).collect()}
+    approx = {(r["ecosystem"], r["package"]): r["transitive_dependents"]
+              for r in graph.approx_transitive_dependents(deps).collect()}
+    assert set(approx) <= set(exact)
+    for key, est in approx.items():
+        # A package on a cycle also counts itself.
+        assert abs(est - exact[key]) <= 0.05 * exact[key] + 1
