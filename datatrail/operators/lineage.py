@@ -75,19 +75,23 @@ def resource_repository_mappings(lineage: DataFrame, hits: DataFrame,
 def expand_counts(df: DataFrame, count_col: str, chunk_rows: int) -> DataFrame:
     """Turn each row with a count of k into k copies (without the count).
 
-    Rows are first cut into chunks of at most ``chunk_rows`` copies and the
-    chunks are spread by hash, so one row with a huge count is expanded by
-    many tasks.
+    Rows with at most ``chunk_rows`` copies expand in place. Larger ones are
+    cut into chunks of at most ``chunk_rows`` copies that are spread over
+    tasks by hash first, so one row with a huge count is expanded by many
+    tasks; only those rows pay for the extra shuffle.
     """
     cols = [c for c in df.columns if c != count_col]
     n = F.col(count_col)
+    one = F.lit(1).cast("bigint")
+    small = df.where(n <= chunk_rows).select(*cols, F.explode(F.sequence(one, n)).alias("_i"))
+    big = df.where(n > chunk_rows)
     last = ((n - 1) / F.lit(chunk_rows)).cast("bigint")
-    chunks = (df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+    chunks = (big.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
               .withColumn("_size", F.least(F.lit(chunk_rows).cast("bigint"),
-                                           n - F.col("_chunk") * F.lit(chunk_rows))))
-    spread = chunks.repartition(*[F.col(c) for c in cols], F.col("_chunk"))
-    return spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_size"))).alias("_i")) \
-        .drop("_i")
+                                           n - F.col("_chunk") * F.lit(chunk_rows)))
+              .repartition(*[F.col(c) for c in cols], F.col("_chunk")))
+    spread = chunks.select(*cols, F.explode(F.sequence(one, F.col("_size"))).alias("_i"))
+    return small.unionByName(spread).drop("_i")
 
 
 def distinct_usage(lineage: DataFrame, hits: DataFrame) -> DataFrame:
