@@ -208,6 +208,14 @@ def approx_transitive_dependents(dependencies: DataFrame, lg_k: int = 12,
         changed = step.where(F.hll_sketch_estimate("sk") != F.hll_sketch_estimate("_old")).count()
         sketches = step.select("ecosystem", "package", "sk")
         if changed == 0:
-            return sketches.select("ecosystem", "package",
-                                   F.hll_sketch_estimate("sk").alias("transitive_dependents"))
+            # Every package that is a dependency of some edge gets a row; one
+            # that only depends on itself has no other dependents.
+            packages = (dependencies.where(F.col("dependent").isNotNull()
+                                           & F.col("dependency").isNotNull())
+                        .select("ecosystem", F.col("dependency").alias("package")).distinct())
+            estimates = sketches.select("ecosystem", "package",
+                                        F.hll_sketch_estimate("sk").alias("_est"))
+            return packages.join(estimates, ["ecosystem", "package"], "left").select(
+                "ecosystem", "package",
+                F.coalesce("_est", F.lit(0)).cast("bigint").alias("transitive_dependents"))
     raise RuntimeError(f"sketch propagation did not settle in {max_rounds} rounds")

@@ -112,7 +112,7 @@ def test_sketched_transitive_counts_track_exact_ones(spark, scratch):
              for r in graph.transitive_dependents(deps, scratch).collect()}
     approx = {(r["ecosystem"], r["package"]): r["transitive_dependents"]
               for r in graph.approx_transitive_dependents(deps).collect()}
-    assert set(approx) <= set(exact)
+    assert set(approx) == set(exact)
     for key, est in approx.items():
         # A package on a cycle also counts itself.
         assert abs(est - exact[key]) <= 0.05 * exact[key] + 1
