@@ -1,4 +1,7 @@
-"""Column functions and small reports on made-up rows with awkward values."""
+"""Column functions and small reports on awkward rows.
+
+All URLs, formats and counts here are made up for the tests.
+"""
 
 from __future__ import annotations
 
