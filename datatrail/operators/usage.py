@@ -197,3 +197,25 @@ def organization_reach_over_time(lineage: DataFrame, hits: DataFrame) -> DataFra
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return per_month.select("organization_id", "month", "new_repositories",
                             F.sum("new_repositories").over(running).cast("bigint").alias("repositories"))
+
+
+def stale_used_resources(clean: DataFrame, hits: DataFrame, max_age_days: int = 365) -> DataFrame:
+    """Resources used in code whose catalog entry was last changed more than
+    ``max_age_days`` days before code search first saw them used: data that
+    is relied on but not kept fresh.
+
+    The change time is last_modified, else metadata_modified. Hits are
+    reduced to one row per URL (earliest sighting, distinct repositories)
+    before the join.
+    """
+    per_url = (hits.where(F.col("resource_url").isNotNull() & F.col("repository").isNotNull())
+               .groupBy(F.col("resource_url").alias("url"))
+               .agg(F.min("fetched_at").alias("first_seen"),
+                    F.count_distinct("repository").alias("repositories")))
+    changed = F.coalesce(F.col("last_modified"), F.col("metadata_modified"))
+    res = clean.select(F.col("id").alias("resource_id"), "url", changed.alias("last_changed"))
+    age = F.datediff(F.to_date("first_seen"), F.to_date("last_changed"))
+    return (res.join(per_url, "url", "inner")
+            .withColumn("days_stale", age.cast("bigint"))
+            .where(F.col("days_stale") > max_age_days)
+            .select("resource_id", "url", "last_changed", "first_seen", "days_stale", "repositories"))

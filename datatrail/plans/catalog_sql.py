@@ -251,3 +251,16 @@ FROM (
         GROUP BY 1, 2)
     GROUP BY 1, 2)
 """)
+
+STALE_USED_RESOURCES = _with("""
+SELECT r.id AS resource_id, r.url, coalesce(r.last_modified, r.metadata_modified) AS last_changed,
+       h.first_seen, CAST(date_diff('day', CAST(coalesce(r.last_modified, r.metadata_modified) AS DATE),
+                                    CAST(h.first_seen AS DATE)) AS BIGINT) AS days_stale,
+       h.repositories
+FROM clean r
+JOIN (SELECT resource_url, min(fetched_at) AS first_seen, count(DISTINCT repository) AS repositories
+      FROM search_hits WHERE resource_url IS NOT NULL AND repository IS NOT NULL
+      GROUP BY resource_url) h ON h.resource_url = r.url
+WHERE date_diff('day', CAST(coalesce(r.last_modified, r.metadata_modified) AS DATE),
+                CAST(h.first_seen AS DATE)) > 365
+""")

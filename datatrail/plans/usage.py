@@ -127,3 +127,9 @@ def organization_reach_over_time(spark: SparkSession, base_dir: str) -> DataFram
     """Repositories first reached per organization and month, with totals."""
     f = CatalogFlow(spark, base_dir)
     return usage.organization_reach_over_time(f.lineage, f.hits)
+
+
+def stale_used_resources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Used resources last changed over a year before code first used them."""
+    f = CatalogFlow(spark, base_dir)
+    return usage.stale_used_resources(f.clean_resources, f.hits)

@@ -51,6 +51,7 @@ JOBS = [
     (usage.url_variant_hits, catalog_sql.URL_VARIANT_HITS),
     (usage.dataset_license_usage, catalog_sql.DATASET_LICENSE_USAGE),
     (usage.organization_reach_over_time, catalog_sql.ORGANIZATION_REACH_OVER_TIME),
+    (usage.stale_used_resources, catalog_sql.STALE_USED_RESOURCES),
 ]
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
