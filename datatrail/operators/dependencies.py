@@ -133,3 +133,38 @@ def repository_packages(worklist: DataFrame, metadata: DataFrame, pkgs: DataFram
         "repository", "stars", "forks", "license", "ecosystem", "package_name",
         F.col("_pypi_deps").cast("bigint").alias("dependencies_count"),
         F.col("_npm_dependents").cast("bigint").alias("dependents_count"))
+
+
+def downstream_reach(usage: DataFrame, pkgs: DataFrame, registry_packages: DataFrame,
+                     sketches: DataFrame) -> DataFrame:
+    """How far each used dataset travels through published software.
+
+    Per dataset with at least one using repository: the repositories, the
+    registry packages they publish (PyPI names matched in normalized form),
+    and an estimate of the distinct packages that depend on any of those
+    packages directly or through a chain. The estimate unions the packages'
+    HyperLogLog sketches (see ``graph.dependent_sketches``), which merge
+    map-side, so a dataset used by a huge number of repositories never
+    gathers its dependents in one task.
+    """
+    used = (usage.select("dataset_id", "repository")
+            .where(F.col("dataset_id").isNotNull() & F.col("repository").isNotNull()).distinct())
+
+    def match_key(name):
+        return F.when(F.col("ecosystem") == "pypi", normalized_package_name(name)).otherwise(F.col(name))
+
+    declared = (pkgs.where(F.col("package_name").isNotNull())
+                .select("repository", "ecosystem", match_key("package_name").alias("_k")))
+    registry = (registry_packages.select("ecosystem", F.col("name").alias("package"))
+                .distinct().withColumn("_k", match_key("package")))
+    published = (declared.join(registry, ["ecosystem", "_k"], "inner")
+                 .select("repository", "ecosystem", "package").distinct()
+                 .join(sketches, ["ecosystem", "package"], "left"))
+    per_dataset = (used.join(published, "repository", "left")
+                   .groupBy("dataset_id")
+                   .agg(F.count_distinct("repository").alias("repositories"),
+                        F.count_distinct("ecosystem", "package").alias("packages"),
+                        F.hll_union_agg("sk").alias("_sk")))
+    return per_dataset.select(
+        "dataset_id", "repositories", "packages",
+        F.coalesce(F.hll_sketch_estimate("_sk"), F.lit(0)).cast("bigint").alias("downstream_dependents"))

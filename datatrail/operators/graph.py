@@ -174,19 +174,18 @@ def transitive_dependents(dependencies: DataFrame, work: str, max_rounds: int =
                     .alias("transitive_dependents")))
 
 
-def approx_transitive_dependents(dependencies: DataFrame, lg_k: int = 12,
-                                 max_rounds: int = 200) -> DataFrame:
-    """Estimated number of packages that depend on each package directly or
-    through any chain, with state bounded per package.
-
-    The exact count needs every (ancestor, package) pair, which grows with the
-    square of a registry. Here each package keeps one HyperLogLog sketch of
-    its dependents (2^lg_k registers, a few KB); every round a package merges
-    the sketches of its direct dependents into its own, until no sketch
-    changes its estimate (as many rounds as the longest shortest dependency
-    chain). The
-    relative error is about 1.04 / sqrt(2^lg_k), 1.6% at the default. A
-    package on a dependency cycle also counts itself.
+def dependent_sketches(dependencies: DataFrame, lg_k: int = 12,
+                       max_rounds: int = 200) -> DataFrame:
+    """(ecosystem, package, sk): a HyperLogLog sketch of the packages that
+    depend on each package directly or through any chain.
+
+    The exact sets need every (ancestor, package) pair, which grows with the
+    square of a registry. Here each package keeps one sketch of 2^lg_k
+    registers (a few KB); every round a package merges the sketches of its
+    direct dependents into its own, until no estimate changes (as many rounds
+    as the longest shortest dependency chain). The relative error is about
+    1.04 / sqrt(2^lg_k), 1.6% at the default. A package on a dependency cycle
+    also counts itself.
     """
     edges = (dependencies.where(F.col("dependent").isNotNull() & F.col("dependency").isNotNull()
                                 & (F.col("dependent") != F.col("dependency")))
@@ -208,14 +207,21 @@ def approx_transitive_dependents(dependencies: DataFrame, lg_k: int = 12,
         changed = step.where(F.hll_sketch_estimate("sk") != F.hll_sketch_estimate("_old")).count()
         sketches = step.select("ecosystem", "package", "sk")
         if changed == 0:
-            # Every package that is a dependency of some edge gets a row; one
-            # that only depends on itself has no other dependents.
-            packages = (dependencies.where(F.col("dependent").isNotNull()
-                                           & F.col("dependency").isNotNull())
-                        .select("ecosystem", F.col("dependency").alias("package")).distinct())
-            estimates = sketches.select("ecosystem", "package",
-                                        F.hll_sketch_estimate("sk").alias("_est"))
-            return packages.join(estimates, ["ecosystem", "package"], "left").select(
-                "ecosystem", "package",
-                F.coalesce("_est", F.lit(0)).cast("bigint").alias("transitive_dependents"))
+            return sketches
     raise RuntimeError(f"sketch propagation did not settle in {max_rounds} rounds")
+
+
+def approx_transitive_dependents(dependencies: DataFrame, lg_k: int = 12,
+                                 max_rounds: int = 200) -> DataFrame:
+    """Estimated number of packages that depend on each package directly or
+    through any chain, from ``dependent_sketches``: state stays bounded per
+    package however large the registry."""
+    sketches = dependent_sketches(dependencies, lg_k, max_rounds)
+    # Every package that is a dependency of some edge gets a row; one that
+    # only depends on itself has no other dependents.
+    packages = (dependencies.where(F.col("dependent").isNotNull() & F.col("dependency").isNotNull())
+                .select("ecosystem", F.col("dependency").alias("package")).distinct())
+    estimates = sketches.select("ecosystem", "package", F.hll_sketch_estimate("sk").alias("_est"))
+    return packages.join(estimates, ["ecosystem", "package"], "left").select(
+        "ecosystem", "package",
+        F.coalesce("_est", F.lit(0)).cast("bigint").alias("transitive_dependents"))

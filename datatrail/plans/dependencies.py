@@ -105,3 +105,15 @@ def approx_transitive_dependents(spark: SparkSession, base_dir: str) -> DataFram
     too large for the exact closure."""
     checkpoint_dir(spark)
     return graph.approx_transitive_dependents(Tables(spark, base_dir).registry_dependencies)
+
+
+def downstream_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per used dataset: using repositories, their published packages, and
+    the estimated distinct packages depending on those packages."""
+    from datatrail.plans.flow import CatalogFlow
+
+    checkpoint_dir(spark)
+    flow = DependencyFlow(spark, base_dir)
+    sketches = graph.dependent_sketches(flow.t.registry_dependencies)
+    return D.downstream_reach(CatalogFlow(spark, base_dir).usage, flow.packages,
+                              flow.t.registry_packages, sketches)

@@ -174,3 +174,49 @@ def test_manifests_and_registry_joins(spark, base):
         return tuple("" if x is None else str(x) for x in t)
 
     assert sorted(got_npm, key=key) == sorted(want_npm, key=key)
+
+
+def test_downstream_reach_tracks_exact_sets(spark, base):
+    from datatrail.plans import catalog
+    usage_rows = {(r["dataset_id"], r["repository"]) for r in
+                  catalog.resource_repository_mappings(spark, base).collect()
+                  if r["dataset_id"] is not None and r["repository"] is not None}
+    pkgs = [(r["repository"], r["ecosystem"], r["package_name"])
+            for r in dependencies.manifest_packages(spark, base).collect() if r["package_name"]]
+
+    def norm(eco, name):
+        return re.sub(r"[-_.]+", "-", name.lower()) if eco == "pypi" else name
+
+    registry = {(e, n) for e, n, *_ in rows(base, "SELECT ecosystem, name FROM registry_packages")}
+    by_key = defaultdict(set)
+    for eco, name in registry:
+        by_key[(eco, norm(eco, name))].add(name)
+    published = defaultdict(set)
+    for repo, eco, name in pkgs:
+        for reg_name in by_key.get((eco, norm(eco, name)), ()):
+            published[repo].add((eco, reg_name))
+    into = defaultdict(set)
+    for eco, a, b in rows(base, "SELECT ecosystem, dependent, dependency FROM registry_dependencies "
+                                "WHERE dependent IS NOT NULL AND dependency IS NOT NULL AND dependent <> dependency"):
+        into[(eco, b)].add(a)
+
+    def ancestors(eco, pkg):
+        seen, todo = set(), [pkg]
+        while todo:
+            for a in into[(eco, todo.pop())]:
+                if a not in seen:
+                    seen.add(a)
+                    todo.append(a)
+        return {(eco, a) for a in seen}
+
+    got = {r["dataset_id"]: r for r in dependencies.downstream_reach(spark, base).collect()}
+    datasets = defaultdict(set)
+    for ds, repo in usage_rows:
+        datasets[ds].add(repo)
+    assert set(got) == set(datasets)
+    for ds, repos in datasets.items():
+        packages = set().union(*(published[r] for r in repos))
+        reach = set().union(set(), *(ancestors(e, p) for e, p in packages))
+        row = got[ds]
+        assert (row["repositories"], row["packages"]) == (len(repos), len(packages))
+        assert abs(row["downstream_dependents"] - len(reach)) <= 0.05 * len(reach) + 1
