@@ -220,3 +220,39 @@ def test_downstream_reach_tracks_exact_sets(spark, base):
         row = got[ds]
         assert (row["repositories"], row["packages"]) == (len(repos), len(packages))
         assert abs(row["downstream_dependents"] - len(reach)) <= 0.05 * len(reach) + 1
+
+
+def test_repository_packages_on_tables(spark, base):
+    worklist = {r[0] for r in rows(base, "SELECT DISTINCT repository FROM search_hits WHERE repository IS NOT NULL")}
+    declared = defaultdict(set)
+    for r in dependencies.manifest_packages(spark, base).collect():
+        if r["package_name"] is not None:
+            declared[r["repository"]].add((r["ecosystem"], r["package_name"]))
+    stats = {}
+    for repo, stars, forks, lic, fetched in rows(
+            base, "SELECT repository, stars, forks, license, fetched_at FROM repo_stats"):
+        key = (fetched, stars is not None, stars or 0, forks is not None, forks or 0,
+               lic is not None, lic or "")
+        if repo not in stats or key > stats[repo][0]:
+            stats[repo] = (key, (stars, forks, lic))
+    registry = rows(base, "SELECT ecosystem, name, dependencies_count FROM registry_packages")
+    deps = rows(base, "SELECT dependent, dependency FROM registry_dependencies WHERE ecosystem = 'npm'")
+
+    def norm(name):
+        return re.sub(r"[-_.]+", "-", name.lower())
+
+    want = set()
+    for repo in worklist:
+        meta = stats.get(repo, (None, (None, None, None)))[1]
+        if not declared[repo]:
+            want.add((repo, *meta, None, None, None, None))
+        for eco, name in declared[repo]:
+            dep_count = dependents = None
+            if eco == "pypi":
+                counts = [c for e, n, c in registry if e == "pypi" and norm(n) == norm(name) and c is not None]
+                dep_count = max(counts) if counts else None
+            elif any(e == "npm" and n == name for e, n, _ in registry):
+                dependents = len({d for d, dep in deps if dep == name and d is not None})
+            want.add((repo, *meta, eco, name, dep_count, dependents))
+    got = {tuple(r) for r in dependencies.repository_packages(spark, base).collect()}
+    assert got == want
