@@ -134,3 +134,11 @@ def test_usage_stream_matches_batch_counts(spark, base, scratch):
         F.count_distinct("repository").alias("repositories"),
         F.min("fetched_at").alias("first_seen")).collect()}
     assert got == want
+
+
+def test_snapshot_job_counts_each_site(spark, base):
+    loaded = ingest.catalog_load(spark, base)
+    want = {r["site"]: r["n"] for r in loaded.groupBy("site").agg(F.count(F.lit(1)).alias("n")).collect()}
+    got = ingest.snapshot_table(spark, base).collect()
+    assert {r["site"]: r["rows"] for r in got} == want
+    assert len({r["snapshot"] for r in got}) == 1
