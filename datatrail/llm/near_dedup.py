@@ -39,6 +39,7 @@ from datatrail.llm import words as W
 from datatrail.operators.graph import connected_components
 from datatrail.session import checkpoint_dir
 
+ID_BITS = 1 << 24
 _MULTIPLIERS = np.random.default_rng(75).integers(1, 1 << 62, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -92,16 +93,31 @@ def signatures(docs: DataFrame, shingle_words: int, side: int, rows: int) -> Dat
         sign, "id long, n_shingles long, set_a long, set_b long, bands array<bigint>")
 
 
-def shingle_table(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(id, shingles): the full shingle set of (id, text) rows."""
+def shingle_table(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """(id, shingles): the full shingle set of the (id, text) rows whose id is in ``wanted``.
+
+    Texts are not shuffled to find them. A bitmap of hashed ids, always ``ID_BITS`` bits
+    large, leaves out most others where they are read; an exact join on ids follows.
+    """
+    place = F.pmod(F.col("id"), F.lit(ID_BITS))
+    words = (wanted.select(place.alias("at")).groupBy(F.expr("cast(at div 64 as int)").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 as int)))").alias("bits")).toArrow())
+    bitmap = np.zeros(ID_BITS // 64, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    sent = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def chosen(batches):
+        for batch in batches:
+            at = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False) % ID_BITS
+            yield batch.filter(pa.array((sent.value[at // 64] >> (at % 64)) & 1 == 1))
 
     def shingle(batches):
-        for ids, sets in _shingled(batches, shingle_words):
+        for ids, sets in _shingled(chosen(batches), shingle_words):
             yield pa.RecordBatch.from_arrays(
                 [ids, _list_array(np.concatenate(sets), np.array([len(s) for s in sets]))],
                 ["id", "shingles"])
 
-    return docs.mapInArrow(shingle, "id long, shingles array<bigint>")
+    return docs.mapInArrow(shingle, "id long, shingles array<bigint>").join(wanted, "id", "left_semi")
 
 
 def _similar(common: Column, size_a: Column, size_b: Column, percent: int) -> Column:
@@ -117,10 +133,24 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(_similar(common, F.size("of_a"), F.size("of_b"), percent)).select("a", "b"))
 
 
-def _components(edges: DataFrame, src: str, dst: str, name: str) -> DataFrame:
-    """(id, name): the smallest id connected with each id of the edges."""
-    parts = connected_components(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")))
-    return parts.select(F.col("node").alias("id"), F.col("component").alias(name))
+def _chain_ends(links: DataFrame) -> DataFrame:
+    """(id, part): where the chain of (a, b) links that starts at each a ends. Each a has
+    one link, to a more central class, so there are no circles."""
+    ends = links.select(F.col("a").alias("id"), F.col("b").alias("part"), F.lit(True).alias("moved"))
+    while not ends.where("moved").isEmpty():
+        beyond = ends.select(F.col("id").alias("part"), F.col("part").alias("next"))
+        ends = (ends.join(beyond, "part", "left")
+                .select("id", F.coalesce("next", "part").alias("part"), F.col("next").isNotNull().alias("moved"))
+                .checkpoint())
+    return ends.select("id", "part")
+
+
+def _components(edges: DataFrame, node: str, name: str) -> DataFrame:
+    """(node, name): the smallest id connected with each id of (src, dst) edges."""
+    edges = edges.checkpoint()
+    if edges.isEmpty():
+        return edges.select(F.col("src").alias(node), F.col("dst").alias(name))
+    return connected_components(edges).select(F.col("node").alias(node), F.col("component").alias(name))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -155,8 +185,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     crowded = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     keys = keys.join(crowded, "key").checkpoint()
 
-    sets = shingle_table(texts.join(keys.select("id").distinct(), "id", "left_semi"), shingle_words)
-    sets = sets.join(classes.select(F.col("class").alias("id")).distinct(), "id", "left_semi").checkpoint()
+    sets = shingle_table(texts, keys.select("id").distinct(), shingle_words).checkpoint()
     alone = (sets.select("id", F.explode("shingles").alias("s")).groupBy("s")
              .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id")).where("n = 1")
              .groupBy("id").agg(F.count(F.lit(1)).alias("alone")))
@@ -164,7 +193,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .join(alone, "id", "left")
              .select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
              .checkpoint())
-    placed = keys.join(facts, "id").checkpoint()
+    placed = keys.join(facts, "id")
 
     def possible(a: str, b: str) -> Column:
         common = F.least(F.col(f"{a}.shared"), F.col(f"{b}.shared"))
@@ -179,27 +208,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       possible("m", "centre").alias("possible")).distinct().checkpoint())
     nearest = around.where("possible").groupBy("id").agg(F.max_by("centre", F.struct("part", -F.col("centre"))).alias("centre"))
     links = _linked(nearest.select(F.col("id").alias("a"), F.col("centre").alias("b")), sets, percent).checkpoint()
-    parts = _components(links, "a", "b", "part")
-
-    # The rest: classes that tables connect and verified links do not, yet.
-    clusters = _components(around, "id", "centre", "cluster")
-    grouped = (facts.join(clusters, "id").join(parts, "id", "left")
-               .withColumn("part", F.coalesce("part", "id")).checkpoint())
+    roots = _chain_ends(links)
+
+    # The rest: groups that tables connect and verified links do not, yet.
+    def part_of(column: str, name: str) -> DataFrame:
+        return roots.select(F.col("id").alias(column), F.col("part").alias(name))
+
+    touching = (around.select("id", "centre").join(part_of("id", "src"), "id", "left")
+                .join(part_of("centre", "dst"), "centre", "left")
+                .select(F.coalesce("src", "id").alias("src"), F.coalesce("dst", "centre").alias("dst"))
+                .where("src <> dst").distinct())
+    clusters = _components(touching, "part", "cluster")
+    grouped = (facts.join(roots, "id", "left").withColumn("part", F.coalesce("part", "id"))
+               .join(clusters, "part").checkpoint())
     main = (grouped.groupBy("cluster", "part").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("cluster").agg(F.max(F.struct("n", "part")).getField("part").alias("main"),
-                                    F.count(F.lit(1)).alias("parts"))
-            .where("parts > 1").drop("parts"))
+            .groupBy("cluster").agg(F.max(F.struct("n", "part")).getField("part").alias("main")))
     loose = grouped.join(main, "cluster").join(sets, "id")
     more = (loose.where("part <> main").alias("x").join(loose.alias("y"), F.expr(
         "x.cluster = y.cluster and (y.part = y.main or x.part < y.part)") & possible("x", "y")
         & _similar(F.size(F.array_intersect("x.shingles", "y.shingles")),
                    F.col("x.size"), F.col("y.size"), percent))
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
-    parts = _components(links.unionByName(more), "a", "b", "component")
+        .select(F.col("x.part").alias("src"), F.col("y.part").alias("dst")).distinct())
+    merged = (facts.select("id").join(roots, "id", "left").withColumn("part", F.coalesce("part", "id"))
+              .join(_components(more, "part", "whole"), "part", "left")
+              .select(F.col("id").alias("class"), F.coalesce("whole", "part").alias("whole")))
+    components = merged.join(merged.groupBy("whole").agg(F.min("class").alias("component")), "whole").drop("whole")
 
     component = F.coalesce("component", "class", "id")
-    return (signed.select("id", *same_set).join(classes, same_set, "left")
-            .join(parts.withColumnRenamed("id", "class"), "class", "left")
+    return (signed.select("id", *same_set).join(classes, same_set, "left").join(components, "class", "left")
             .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
                     F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")))
 
