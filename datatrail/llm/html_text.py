@@ -40,7 +40,7 @@ OTHER_PARTS = {  # name: what it holds
     "comments comment comment-list discussion replies responses": "text",
     "newsletter subscribe login search signup share social": "form",
 }
-OTHER_TAGS = {"links": ["nav", "ul", "div", "menu"], "short": ["header", "footer", "div"], "mixed": ["aside", "div", "section"],
+OTHER_TAGS = {"links": ["nav", "nav", "nav", "ul", "div", "menu"], "short": ["header", "footer", "footer", "div"], "mixed": ["aside", "div", "section"],
               "text": ["div", "section", "aside"], "form": ["form", "div"]}
 FILLER = "The page had no text of its own, so this sentence stands in for a paragraph."
 _NAME = re.compile(r"[a-z]+")
@@ -59,8 +59,8 @@ def compose_page(lines: list[str], rng: np.random.Generator) -> str:
         return text.replace("&", "&amp;").replace("<", "&lt;")
 
     def links() -> str:
-        return "<ul>" + "".join(f'<li><a href="#">{" ".join(line().split()[:rng.integers(1, 5)])}</a></li>'
-                                for _ in range(rng.integers(2, 9))) + "</ul>"
+        anchors = [f'<a href="#">{" ".join(line().split()[:rng.integers(1, 5)])}</a>' for _ in range(rng.integers(1, 9))]
+        return " ".join(anchors) if rng.random() < 0.4 else "<ul><li>" + "</li><li>".join(anchors) + "</li></ul>"
 
     def paragraphs(most: int) -> str:
         return "".join(f"<p>{line()}</p>" for _ in range(rng.integers(1, most + 1)))
@@ -94,7 +94,7 @@ def compose_page(lines: list[str], rng: np.random.Generator) -> str:
     page = "".join(parts)
     for _ in range(rng.integers(0, 3)):
         page = f'<div class="{pick(WRAPPER_NAMES)}">{page}</div>'
-    return f'<html><body x-main="1">{page}</body></html>'
+    return page if rng.random() < 0.3 else f'<html><body x-main="1">{page}</body></html>'
 
 
 def name_columns() -> dict[str, int]:
