@@ -1,6 +1,6 @@
 """Package names declared by root manifests.
 
-``package.json`` is read inside the JVM with ``try_parse_json``. TOML has no
+``package.json`` is read inside the JVM with ``from_json``. TOML has no
 Spark reader, so ``pyproject.toml`` goes through a vectorized (Arrow-batched)
 pandas UDF around the standard library's ``tomllib``; it is the only Python
 that runs per row, and it sees one manifest at a time.
@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from datatrail.sources.pages import complete_object
+
 MANIFEST_RESULT = T.StructType([
     T.StructField("parsed", T.BooleanType(), False),
     T.StructField("package_name", T.StringType(), True),
@@ -35,7 +37,7 @@ def toml_package_name(content: Column) -> Column:
             return False, None
         try:
             doc = tomllib.loads(text)
-        except (tomllib.TOMLDecodeError, ValueError, TypeError):
+        except (tomllib.TOMLDecodeError, ValueError, TypeError, RecursionError):
             return False, None
         project = doc.get("project")
         if isinstance(project, dict) and isinstance(project.get("name"), str):
@@ -57,10 +59,7 @@ def toml_package_name(content: Column) -> Column:
 def json_package_name(content: Column) -> Column:
     """(parsed, package_name) of a package.json text: parsed when it is one
     complete JSON object; the name when its top-level 'name' is text."""
-    doc = F.try_parse_json(content)
-    is_object = (F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-                 & F.coalesce(content.rlike(r"\}\s*\z"), F.lit(False)))
-    name_v = F.try_variant_get(doc, "$.name", "variant")
-    name_is_text = F.coalesce(F.schema_of_variant(name_v) == F.lit("STRING"), F.lit(False))
-    name = F.when(is_object & name_is_text, F.try_variant_get(doc, "$.name", "string"))
+    member = F.from_json(content, "name variant")["name"]
+    is_object = complete_object(content)
+    name = F.when(is_object & (F.schema_of_variant(member) == "STRING"), F.try_variant_get(member, "$", "string"))
     return F.struct(is_object.alias("parsed"), name.alias("package_name"))

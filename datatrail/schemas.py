@@ -106,14 +106,6 @@ PACKAGE_SCHEMA = T.StructType(
 )
 
 # The envelope of a package-search response.
-PAGE_BODY_SCHEMA = _struct([
-    ("success", _B),
-    ("result", _struct([
-        ("count", _L),
-        ("results", T.ArrayType(PACKAGE_SCHEMA)),
-    ])),
-])
-
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "catalog_resources": RESOURCE_SCHEMA,
     "catalog_datasets": DATASET_SCHEMA,

@@ -76,8 +76,9 @@ def catalog_page_source() -> type[DataSource]:
             body, _ = fetch(self._url(0), self.retries, self.timeout)
             try:
                 total = int(json.loads(body)["result"]["count"])
-            except (ValueError, KeyError, TypeError):
-                total = 0
+            except (ValueError, KeyError, TypeError) as error:
+                raise RuntimeError(f"the first page of {self.site} cannot be read, so its size is unknown: "
+                                   f"{body[:200]}") from error
             offsets = list(range(0, max(total, 1), self.page_size))
             n = max(1, min(self.n_partitions, len(offsets)))
             return [OffsetRange(offsets[i::n]) for i in range(n)]

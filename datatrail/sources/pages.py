@@ -2,51 +2,80 @@
 raw catalog tables.
 
 A page is *good* when its body is one complete JSON object whose ``success``
-is true and whose ``result.results`` is an array. Good pages are parsed once
-with a fixed schema (``from_json``): members keep their JSON kinds, so a value
-of the wrong kind reads as NULL, and ISO-8601 timestamps read as local
-date-times. Every good file counts, including a page fetched twice.
+is true and whose ``result.results`` is an array. Every good file counts,
+including a page fetched twice.
+
+One odd value costs that value alone: arrays are split into the text of their
+elements first, and each element is read by itself. A member of the wrong kind
+reads as NULL, an element that is not an object as an element without members,
+and ISO-8601 timestamps as local date-times, a zone suffix being ignored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from datatrail.schemas import (
     DATASET_COLUMNS,
     ORGANIZATION_COLUMNS,
-    PAGE_BODY_SCHEMA,
+    PACKAGE_SCHEMA,
     RESOURCE_COLUMNS,
 )
 
 PAGE_COLUMNS = ["file_name", "site", "run", "page_offset", "fetched_at"]
 
 
-def _strict_object(body: Column) -> Column:
-    """True when the text is one complete JSON object (nothing truncated or
-    trailing)."""
-    parsed = F.try_parse_json(body)
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    # The JSON reader stops after the first complete value; text after the
-    # closing brace would otherwise go unnoticed.
-    ends_cleanly = F.coalesce(body.rlike(r"\}\s*\z"), F.lit(False))
-    return is_object & ends_cleanly
+def complete_object(text: Column) -> Column:
+    """True when the text is one complete JSON object, with nothing missing or
+    trailing. Within brackets it must be an array's only element."""
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    return F.coalesce(alone & text.rlike(r"\A\s*\{"), F.lit(False))
+
+
+def _raw_type(kind: T.DataType) -> T.DataType:
+    """How a member is first read: text as a variant, which keeps its kind, and
+    nested values as their JSON text."""
+    if isinstance(kind, (T.StringType, T.TimestampNTZType)):
+        return T.VariantType()
+    return T.StringType() if isinstance(kind, (T.ArrayType, T.StructType)) else kind
+
+
+def typed_elements(elements: Column, kind: T.StructType) -> Column:
+    """Read each JSON text of an array as a struct of ``kind``."""
+    raw = T.StructType([T.StructField(f.name, _raw_type(f.dataType)) for f in kind])
+
+    def member(value: Column, of: T.DataType) -> Column:
+        if isinstance(of, T.ArrayType):
+            return typed_elements(F.from_json(value, "array<string>"), of.elementType)
+        if isinstance(of, T.StructType):
+            return F.when(value.startswith("{"), F.get(typed_elements(F.array(value), of), 0))
+        if isinstance(of, (T.StringType, T.TimestampNTZType)):
+            text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+            if isinstance(of, T.StringType):
+                return text
+            return F.regexp_replace(text, r"(?<=:\d\d(\.\d{1,9})?)(Z|[+-]\d\d:?\d\d)$", "").try_cast(of)
+        return value
+
+    return F.transform(F.transform(elements, lambda e: F.from_json(e, raw)),
+                       lambda r: F.struct(*(member(r[f.name], f.dataType).alias(f.name) for f in kind)))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``_doc`` (the typed body) and ``_good`` to each page row."""
-    doc = F.from_json(F.col("body"), PAGE_BODY_SCHEMA)
-    parsed = pages.withColumn("_doc", doc)
-    good = (F.coalesce(F.col("_doc.success"), F.lit(False))
-            & F.col("_doc.result.results").isNotNull()
-            & _strict_object(F.col("body")))
-    return parsed.withColumn("_good", good)
+    """Add ``_doc`` (success and the typed packages) and ``_good`` to each page row."""
+    body = F.from_json("body", "success boolean, result struct<results: string>")
+    elements = F.from_json(F.col("_body.result.results"), "array<string>")
+    doc = F.struct(F.col("_body.success").alias("success"), F.struct(
+        typed_elements(elements, PACKAGE_SCHEMA).alias("results")).alias("result"))
+    parsed = pages.withColumn("_body", F.when(complete_object(F.col("body")), body)).withColumn("_doc", doc)
+    return parsed.withColumn("_good", F.coalesce(F.col("_doc.success"), F.lit(False))
+                             & F.col("_doc.result.results").isNotNull()).drop("_body")
 
 
 def page_reason(parsed: DataFrame) -> Column:
     """Why a page is not good: 'unparsable', 'failed' or 'malformed'."""
-    return (F.when(~_strict_object(F.col("body")), F.lit("unparsable"))
+    return (F.when(~complete_object(F.col("body")), F.lit("unparsable"))
             .when(~F.coalesce(F.col("_doc.success"), F.lit(False)), F.lit("failed"))
             .when(F.col("_doc.result.results").isNull(), F.lit("malformed")))
 
@@ -136,7 +165,7 @@ def shred_relationships(pkgs: DataFrame) -> DataFrame:
     sides = [pkgs.select(F.explode(f"pkg.{a}").alias("e"))
              for a in ("relationships_as_subject", "relationships_as_object")]
     links = sides[0].unionByName(sides[1])
-    return links.select(
+    return links.where(F.coalesce("e.subject", "e.object", "e.type", "e.comment").isNotNull()).select(
         F.col("e.subject").alias("subject_package_id"),
         F.col("e.object").alias("object_package_id"),
         F.col("e.type").alias("type"),
