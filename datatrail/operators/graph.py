@@ -10,6 +10,8 @@ would double every round, and a lost executor recomputes one round only.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
             .unionByName(edges.select(F.col("dst").alias("node"))).distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) with component the smallest node id (binary order)
     connected to the node; edges are undirected.
 
@@ -60,7 +62,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     labels = (nodes.join(start, "node", "left")
               .select("node", F.least(F.col("node"), F.coalesce("_m", "node")).alias("label"))
               .checkpoint())
-    for _ in range(max_rounds):
+    while True:
         nbr = (und.join(labels.withColumnRenamed("node", "dst"), "dst", "inner")
                .groupBy("src").agg(F.min("label").alias("_nl"))
                .withColumnRenamed("src", "node"))
@@ -75,11 +77,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
         labels = new.select("node", "label")
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
-def node_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-              max_rounds: int = 200) -> DataFrame:
+def node_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Random-walk rank of every node over the directed edges.
 
     The stationary ranks satisfy r = c*1 + d*P*r, where P spreads a node's rank
@@ -95,7 +95,7 @@ def node_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     w = w.checkpoint()
     nodes = graph_nodes(e).checkpoint()
     x = nodes.select("node", F.lit(1.0).alias("x"))
-    for _ in range(max_rounds):
+    while True:
         spread = (w.join(x.withColumnRenamed("node", "src"), "src")
                   .groupBy("dst").agg(F.sum(F.col("_w") * F.col("x")).alias("_in"))
                   .withColumnRenamed("dst", "node"))
@@ -108,7 +108,6 @@ def node_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         if diff is None or diff <= tol:
             total = x.agg(F.sum("x").alias("t")).first()["t"]
             return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
-    raise RuntimeError(f"node rank did not converge in {max_rounds} rounds")
 
 
 def dataset_co_usage(usage: DataFrame, block_size: int = 2048) -> DataFrame:
@@ -122,7 +121,7 @@ def dataset_co_usage(usage: DataFrame, block_size: int = 2048) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("repositories")))
 
 
-def transitive_dependents(dependencies: DataFrame, work: str, max_rounds: int = 100) -> DataFrame:
+def transitive_dependents(dependencies: DataFrame, work: str) -> DataFrame:
     """Direct and transitive dependents of every package that is a dependency.
 
     Reachability pairs (ancestor, package) are closed by semi-naive
@@ -147,7 +146,7 @@ def transitive_dependents(dependencies: DataFrame, work: str, max_rounds: int =
 
     edges = write_round(edges, 0)
     delta = edges.where(F.col("anc") != F.col("pkg"))
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
         known = (spark.read.parquet(table).where(F.col("round") < k).drop("round")
                  .where(F.col("anc") != F.col("pkg")))
         after = (delta.withColumnRenamed("pkg", "_mid")
@@ -161,7 +160,6 @@ def transitive_dependents(dependencies: DataFrame, work: str, max_rounds: int =
         if delta.limit(1).count() == 0:
             break
     else:
-        raise RuntimeError(f"transitive closure did not finish in {max_rounds} rounds")
     reach = spark.read.parquet(table).drop("round")
     direct = (edges.groupBy("ecosystem", F.col("pkg").alias("package"))
               .agg(F.count_distinct("anc").alias("direct_dependents")))
@@ -174,8 +172,7 @@ def transitive_dependents(dependencies: DataFrame, work: str, max_rounds: int =
                     .alias("transitive_dependents")))
 
 
-def dependent_sketches(dependencies: DataFrame, lg_k: int = 12,
-                       max_rounds: int = 200) -> DataFrame:
+def dependent_sketches(dependencies: DataFrame, lg_k: int = 12) -> DataFrame:
     """(ecosystem, package, sk): a HyperLogLog sketch of the packages that
     depend on each package directly or through any chain.
 
@@ -194,7 +191,7 @@ def dependent_sketches(dependencies: DataFrame, lg_k: int = 12,
     sketches = (edges.groupBy("ecosystem", F.col("dst").alias("package"))
                 .agg(F.hll_sketch_agg("src", lg_k).alias("sk"))
                 .checkpoint())
-    for _ in range(max_rounds):
+    while True:
         inherited = (edges.join(sketches.withColumnRenamed("package", "src"), ["ecosystem", "src"])
                      .select("ecosystem", F.col("dst").alias("package"), "sk"))
         merged = (sketches.unionByName(inherited)
@@ -208,15 +205,13 @@ def dependent_sketches(dependencies: DataFrame, lg_k: int = 12,
         sketches = step.select("ecosystem", "package", "sk")
         if changed == 0:
             return sketches
-    raise RuntimeError(f"sketch propagation did not settle in {max_rounds} rounds")
 
 
-def approx_transitive_dependents(dependencies: DataFrame, lg_k: int = 12,
-                                 max_rounds: int = 200) -> DataFrame:
+def approx_transitive_dependents(dependencies: DataFrame, lg_k: int = 12) -> DataFrame:
     """Estimated number of packages that depend on each package directly or
     through any chain, from ``dependent_sketches``: state stays bounded per
     package however large the registry."""
-    sketches = dependent_sketches(dependencies, lg_k, max_rounds)
+    sketches = dependent_sketches(dependencies, lg_k)
     # Every package that is a dependency of some edge gets a row; one that
     # only depends on itself has no other dependents.
     packages = (dependencies.where(F.col("dependent").isNotNull() & F.col("dependency").isNotNull())

@@ -83,7 +83,7 @@ def load_search_batches(spark: SparkSession, hits: DataFrame, root: str) -> Data
     the missing batches. Returns the committed search results.
     """
     done = _loaded_batches(spark, root)
-    todo = hits.join(F.broadcast(done), "batch_id", "left_anti")
+    todo = hits.join(done, "batch_id", "left_anti")
     label = storage.batch_label()
     results = todo.select("batch_id", "resource_url", "repository", "path")
     storage.write_partition(results, f"{root}/search_results", "batch_id")
@@ -108,7 +108,7 @@ def committed_search_results(spark: SparkSession, root: str) -> DataFrame:
     rows = storage.read_or_empty(
         spark, f"{root}/search_results",
         "resource_url string, repository string, path string, batch_id bigint")
-    return (rows.join(F.broadcast(_loaded_batches(spark, root)), "batch_id", "left_semi")
+    return (rows.join(_loaded_batches(spark, root), "batch_id", "left_semi")
             .select("batch_id", "resource_url", "repository", "path"))
 
 

@@ -98,7 +98,7 @@ def read_committed(spark: SparkSession, root: str, table: str,
     full = T.StructType(list(schema.fields) + [T.StructField("load_batch", T.StringType())])
     rows = read_or_empty(spark, f"{root}/{table}", full)
     done = committed_batches(spark, root)
-    return rows.join(F.broadcast(done), "load_batch", "left_semi").drop("load_batch")
+    return rows.join(done, "load_batch", "left_semi").drop("load_batch")
 
 
 def write_snapshot(df: DataFrame, root: str, label: str) -> None:
