@@ -159,7 +159,6 @@ def transitive_dependents(dependencies: DataFrame, work: str) -> DataFrame:
         delta = write_round(grown.join(known, ["ecosystem", "anc", "pkg"], "left_anti"), k)
         if delta.limit(1).count() == 0:
             break
-    else:
     reach = spark.read.parquet(table).drop("round")
     direct = (edges.groupBy("ecosystem", F.col("pkg").alias("package"))
               .agg(F.count_distinct("anc").alias("direct_dependents")))
