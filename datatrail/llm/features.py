@@ -78,11 +78,11 @@ def sparse_rows(docs: DataFrame, families: list[Family], bits: int, lower: bool)
                     at.append(np.concatenate(own_at))
                     share.append(np.concatenate(own_share))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, end - row), pa.array(at, pa.list_(pa.int64())),
-                     pa.array(share, pa.list_(pa.float64()))], ["label", "at", "share"])
+                    [batch.column(0).slice(row, end - row), pa.array(at, pa.list_(pa.int32())),
+                     pa.array(share, pa.list_(pa.float32()))], ["label", "at", "share"])
 
     return docs.mapInArrow(rows, f"label {docs.schema[0].dataType.simpleString()}, "
-                                 "at array<bigint>, share array<double>")
+                                 "at array<int>, share array<float>")
 
 
 def bounded_sample(rows: DataFrame, key: Column, most: int) -> DataFrame:
@@ -91,8 +91,11 @@ def bounded_sample(rows: DataFrame, key: Column, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_003)) <= part * 1_000_003).limit(most)
 
 
-def as_matrix(rows: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, column, value) of collected ``sparse_rows``."""
-    return (np.repeat(np.arange(len(rows)), [len(r["at"]) for r in rows]),
-            np.concatenate([np.asarray(r["at"], np.int64) for r in rows] or [np.zeros(0, np.int64)]),
-            np.concatenate([np.asarray(r["share"], float) for r in rows] or [np.zeros(0)]))
+def as_matrix(rows: DataFrame) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
+    """(labels, row, column, value) of ``sparse_rows``, fetched as arrays."""
+    table = rows.toArrow().combine_chunks()
+    at, share = (pa.concat_arrays(table[c].chunks) if table[c].num_chunks else pa.array([], table[c].type)
+                 for c in ("at", "share"))
+    lengths = np.diff(at.offsets.to_numpy())
+    return (table["label"].to_pylist(), np.repeat(np.arange(len(at), dtype=np.int32), lengths),
+            at.flatten().to_numpy(), share.flatten().to_numpy())

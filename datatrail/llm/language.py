@@ -96,14 +96,14 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
     every one, weights from at most ``sample_rows``. None without any such row."""
     known = docs.select(F.col(lang_col).cast("string").alias("label"), F.col(text_col).cast("string").alias("text")).dropna()
     frequency, texts = document_frequencies(known.select("text"))
-    rows = X.sparse_rows(X.bounded_sample(known, F.col("text"), sample_rows), FAMILIES, BITS, lower=True).collect()
-    languages = sorted({r["label"] for r in rows})
+    rows, row, column, value = X.as_matrix(
+        X.sparse_rows(X.bounded_sample(known, F.col("text"), sample_rows), FAMILIES, BITS, lower=True))
+    languages = sorted(set(rows))
     if not languages:
         return None
     idf = np.log((1 + texts) / (1 + frequency)) + 0.05
-    row, column, value = X.as_matrix(rows)
     value = value * idf[column] * SCALE
-    label = np.array([languages.index(r["label"]) for r in rows])
+    label = np.array([languages.index(label) for label in rows])
     apart = np.arange(len(rows)) % 5 == 4
     number, fitted = np.cumsum(~apart) - 1, ~apart[row]
     weights = fit_ftrl(number[row[fitted]], column[fitted], value[fitted], label[~apart], len(idf), len(languages))

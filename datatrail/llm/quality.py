@@ -72,12 +72,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     labelled = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     sample = X.bounded_sample(labelled.dropna(), F.col("id"), sample_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    rows = X.sparse_rows(texts.join(F.broadcast(sample), "id").select("label", "text"),
-                         FAMILIES, BITS, lower=False).collect()
-    good = np.array([r["label"] == 1 for r in rows], bool)
+    rows, row, column, value = X.as_matrix(X.sparse_rows(
+        texts.join(F.broadcast(sample), "id").select("label", "text"), FAMILIES, BITS, lower=False))
+    good = np.array([label == 1 for label in rows], bool)
     if min(good.sum(), (~good).sum()) < 10:
         return None
-    row, column, value = X.as_matrix(rows)
     apart = np.arange(len(rows)) % 4 == 3
     number = np.cumsum(~apart) - 1
     fitted = ~apart[row]
