@@ -16,12 +16,14 @@ Nothing lists all pairs of a group, and no hot group meets in one task:
    alone, which leaves out nearly all documents without a near copy.
 3. For each of the remaining classes ``shared`` counts the shingles it has in common
    with any other. Two classes can have at most min(shared) shingles in common, an
-   upper bound on their similarity that needs no set.
+   upper bound on their similarity that needs no set. A class that shares too little of
+   its own set can have no link and is done.
 4. Every class is verified against the most central class of its tables (the one with
    the largest part of its set shared). That joins each group in linear work.
-5. Classes that tables connect but links do not are compared with the rest of their
-   cluster inside the join condition, so that only links come out. All of them are
-   compared: no cap, no sampling. Members of one component are not compared again.
+5. Classes that share a table but are not linked yet are compared block by block. Blocks
+   hold a bounded number of sets, so a task's memory does not follow the group. All are
+   compared: no cap, no sampling. Only links that join two parts come out, fewer than a
+   pair of blocks has members.
 
 Verification intersects full shingle sets.
 """
@@ -40,6 +42,8 @@ from datatrail.operators.graph import connected_components
 from datatrail.session import checkpoint_dir
 
 ID_BITS = 1 << 24
+#: Most classes and shingles of a block, on average.
+BLOCK_CLASSES, BLOCK_SHINGLES = 512, 1 << 20
 _MULTIPLIERS = np.random.default_rng(75).integers(1, 1 << 62, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -133,6 +137,54 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(_similar(common, F.size("of_a"), F.size("of_b"), percent)).select("a", "b"))
 
 
+def _block_links(percent: int):
+    """A function of the classes of two blocks that returns (src, dst) links between their
+    parts, as few as join all parts that belong together."""
+
+    def link(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        parts = table["part"].to_numpy()
+        shingles = table["shingles"].combine_chunks()
+        sizes = shingles.value_lengths().to_numpy().astype(np.int64)
+        starts = np.concatenate(([0], np.cumsum(sizes)))
+        distinct, flat = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
+        has, joined, links = np.zeros(len(distinct), np.int64), parts.copy(), []
+        names, members = np.unique(parts, return_counts=True)
+        # Of any two parts, at least one is not the largest.
+        for row in np.flatnonzero(parts != names[members.argmax()]):
+            own = flat[starts[row]:starts[row + 1]]
+            has[own] = 1
+            common = np.add.reduceat(has[flat], starts[:-1])
+            has[own] = 0
+            near = (100 * common >= percent * (sizes + sizes[row] - common)) & (joined != joined[row])
+            _, first = np.unique(joined[near], return_index=True)
+            links += [(parts[row], other) for other in parts[near][first]]
+            joined[np.isin(joined, joined[near])] = joined[row]
+        src, dst = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"src": pa.array(src), "dst": pa.array(dst)})
+
+    return link
+
+
+def _links_between_parts(loose: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(src, dst) links between parts, from (id, size, part, main, centre) rows: every two
+    classes that have met one centre and are not in one part are compared. The largest part,
+    ``main``, is compared with the others but not with itself."""
+    loose = loose.withColumn("in_main", F.col("part") == F.col("main"))
+    blocks = (loose.groupBy("centre", "in_main").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / BLOCK_CLASSES), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")))
+    sides = blocks.groupBy("centre").agg(F.collect_list(F.struct("in_main", "blocks")).alias("sides"))
+    own = F.struct("in_main", F.pmod(F.xxhash64("id"), F.col("side.blocks")).cast("int").alias("block"))
+    meets = F.expr("""flatten(transform(filter(sides, o -> not (o.in_main and in_main)),
+        o -> transform(sequence(0, o.blocks - 1), n -> struct(o.in_main as in_main, n as block))))""")
+    placed = (loose.join(sides, "centre")
+              .withColumn("side", F.expr("filter(sides, o -> o.in_main = in_main)[0]"))
+              .select("id", "part", "centre", own.alias("own"), F.explode(meets).alias("other"))
+              .select("id", "part", "centre", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    return (placed.join(sets, "id").groupBy("centre", "low", "high")
+            .applyInArrow(_block_links(percent), "src long, dst long").distinct())
+
+
 def _chain_ends(links: DataFrame) -> DataFrame:
     """(id, part): where the chain of (a, b) links that starts at each a ends. Each a has
     one link, to a more central class, so there are no circles."""
@@ -145,14 +197,6 @@ def _chain_ends(links: DataFrame) -> DataFrame:
     return ends.select("id", "part")
 
 
-def _components(edges: DataFrame, node: str, name: str) -> DataFrame:
-    """(node, name): the smallest id connected with each id of (src, dst) edges."""
-    edges = edges.checkpoint()
-    if edges.isEmpty():
-        return edges.select(F.col("src").alias(node), F.col("dst").alias(name))
-    return connected_components(edges).select(F.col("node").alias(node), F.col("component").alias(name))
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     percent: int = 75, shingle_words: int = 5, side: int = 20,
                     rows: int = 3) -> DataFrame:
@@ -178,7 +222,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = bands.groupBy("place", "band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     per_class = (bands.join(shared, ["place", "band"]).groupBy("id")
                  .agg(F.collect_list(F.when(F.col("place") < side, F.col("band"))).alias("left"),
-                      F.collect_list(F.when(F.col("place") >= side, F.col("band"))).alias("right")))
+                      F.collect_list(F.when(F.col("place") >= side, F.col("band"))).alias("right")).checkpoint())
     keys = (per_class.select("id", "right", F.explode("left").alias("l"))
             .select("id", "l", F.explode("right").alias("r"))
             .select("id", F.xxhash64("l", "r").alias("key")))
@@ -192,6 +236,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     facts = (sets.groupBy("id").agg(F.max(F.size("shingles")).cast("long").alias("size"))
              .join(alone, "id", "left")
              .select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
+             .where(F.lit(100) * F.col("shared") >= F.lit(percent) * F.col("size"))
              .checkpoint())
     placed = keys.join(facts, "id")
 
@@ -210,27 +255,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = _linked(nearest.select(F.col("id").alias("a"), F.col("centre").alias("b")), sets, percent).checkpoint()
     roots = _chain_ends(links)
 
-    # The rest: groups that tables connect and verified links do not, yet.
-    def part_of(column: str, name: str) -> DataFrame:
-        return roots.select(F.col("id").alias(column), F.col("part").alias(name))
-
-    touching = (around.select("id", "centre").join(part_of("id", "src"), "id", "left")
-                .join(part_of("centre", "dst"), "centre", "left")
-                .select(F.coalesce("src", "id").alias("src"), F.coalesce("dst", "centre").alias("dst"))
-                .where("src <> dst").distinct())
-    clusters = _components(touching, "part", "cluster")
-    grouped = (facts.join(roots, "id", "left").withColumn("part", F.coalesce("part", "id"))
-               .join(clusters, "part").checkpoint())
-    main = (grouped.groupBy("cluster", "part").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("cluster").agg(F.max(F.struct("n", "part")).getField("part").alias("main")))
-    loose = grouped.join(main, "cluster").join(sets, "id")
-    more = (loose.where("part <> main").alias("x").join(loose.alias("y"), F.expr(
-        "x.cluster = y.cluster and (y.part = y.main or x.part < y.part)") & possible("x", "y")
-        & _similar(F.size(F.array_intersect("x.shingles", "y.shingles")),
-                   F.col("x.size"), F.col("y.size"), percent))
-        .select(F.col("x.part").alias("src"), F.col("y.part").alias("dst")).distinct())
-    merged = (facts.select("id").join(roots, "id", "left").withColumn("part", F.coalesce("part", "id"))
-              .join(_components(more, "part", "whole"), "part", "left")
+    # The rest: two classes of one table that verified links do not connect, yet. Both
+    # have met the centre of that table, so they are looked for among those it has met.
+    parts = (facts.select("id", "size").join(roots, "id", "left")
+             .withColumn("part", F.coalesce("part", "id")))
+    met = (around.select("id", "centre")
+           .unionByName(around.select(F.col("centre").alias("id"), "centre").distinct())
+           .join(parts, "id").checkpoint())
+    main = (met.groupBy("centre", "part").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("centre").agg(F.max(F.struct("n", "part")).getField("part").alias("main"),
+                                   F.count(F.lit(1)).alias("parts"))
+            .where("parts > 1").drop("parts"))
+    more = _links_between_parts(met.join(main, "centre"), sets, percent)
+    wholes = connected_components(more).select(F.col("node").alias("part"), F.col("component").alias("whole"))
+    merged = (parts.join(wholes, "part", "left")
               .select(F.col("id").alias("class"), F.coalesce("whole", "part").alias("whole")))
     components = merged.join(merged.groupBy("whole").agg(F.min("class").alias("component")), "whole").drop("whole")
 
