@@ -79,7 +79,9 @@ def test_exact_duplicates(odd):
     assert left.columns == odd.columns and left.count() == len(groups)
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("block", [512, 2])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK_CLASSES", block)
     rng, texts = random.Random(5), {}
     for base in range(12):
         words = prose(base, rng.choice([6, 40, 120]))
@@ -102,6 +104,22 @@ def test_near_duplicates_match_brute_force(spark):
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), part[r.doc_id], part[r.doc_id] == r.doc_id)
 
 
+def test_links_between_parts_join_what_is_similar_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_CLASSES", 2)
+    # Sets 0-19 overlap with the next one by 9 of 11; 20 and 21 are like no other.
+    sets = {i: list(range(i, i + 10)) for i in range(20)} | {20: list(range(100, 110)), 21: list(range(200, 210))}
+    part = {i: 0 if i < 5 else i for i in sets}
+    loose = spark.createDataFrame([(i, 10, part[i], 0, 0) for i in sets],
+                                  "id long, size long, part long, main long, centre long")
+    shingles = spark.createDataFrame(list(sets.items()), "id long, shingles array<bigint>")
+    links = near_dedup._links_between_parts(loose, shingles, 75).collect()
+    reached = {0}
+    for _ in sets:
+        reached |= {n for r in links if {r.src, r.dst} & reached for n in r}
+    assert reached == {0, *range(5, 20)}
+    assert all(abs(r.src - r.dst) == 1 or {r.src, r.dst} == {0, 5} for r in links)
+
+
 def test_pieces_are_the_tokenizer_s_and_fill_sequences_without_gaps(spark, odd):
     tokenizers = pytest.importorskip("tokenizers")
     plain = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
