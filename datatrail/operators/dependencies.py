@@ -111,23 +111,29 @@ def npm_dependents(pkgs: DataFrame, registry_packages: DataFrame,
 
 
 def repository_packages(worklist: DataFrame, metadata: DataFrame, pkgs: DataFrame,
-                        pypi_counts: DataFrame, npm_deps: DataFrame) -> DataFrame:
+                        pypi_counts: DataFrame, registry_packages: DataFrame,
+                        registry_dependencies: DataFrame) -> DataFrame:
     """Per worklist repository and declared package: statistics and the
     registry dependency count (pypi) or distinct dependents (npm).
 
     A repository without a declared package gives one row with NULL package
-    columns.
+    columns. Dependents are counted per package first, so that a package declared
+    by many repositories brings each of them one row.
     """
     declared = (pkgs.where(F.col("package_name").isNotNull())
                 .select("repository", "ecosystem", "package_name").distinct())
     pypi = (pypi_counts.groupBy("repository", "package_name")
             .agg(F.max("dependencies_count").alias("_pypi_deps"))
             .withColumn("ecosystem", F.lit("pypi")))
-    npm = (npm_deps.groupBy("repository", "package_name")
-           .agg(F.count_distinct("dependent").alias("_npm_dependents"))
-           .withColumn("ecosystem", F.lit("npm")))
+    dependents = (registry_dependencies.where(F.col("ecosystem") == "npm")
+                  .groupBy(F.col("dependency").alias("package_name"))
+                  .agg(F.count_distinct("dependent").alias("_n")))
+    npm = (registry_packages.where(F.col("ecosystem") == "npm")
+           .select("ecosystem", F.col("name").alias("package_name")).distinct()
+           .join(dependents, "package_name", "left")
+           .select("ecosystem", "package_name", F.coalesce("_n", F.lit(0)).alias("_npm_dependents")))
     keyed = (declared.join(pypi, ["repository", "ecosystem", "package_name"], "left")
-             .join(npm, ["repository", "ecosystem", "package_name"], "left"))
+             .join(npm, ["ecosystem", "package_name"], "left"))
     rows = worklist.join(keyed, "repository", "left")
     return rows.join(metadata, "repository", "left").select(
         "repository", "stars", "forks", "license", "ecosystem", "package_name",

@@ -31,7 +31,8 @@ class DependencyFlow:
 
     def repository_packages(self) -> DataFrame:
         return D.repository_packages(self.worklist, self.metadata(), self.packages,
-                                     self.pypi(), self.npm())
+                                     self.pypi(), self.t.registry_packages,
+                                     self.t.registry_dependencies)
 
 
 def repository_worklist(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def test_repository_packages(spark):
     assert sorted((r["package_name"], r["dependent"]) for r in npm.collect()) == [
         ("left-pad", "a"), ("left-pad", "b"), ("left-pad", "b")]
     meta = D.repository_metadata(wl, stats)
-    rows = {r["repository"]: r for r in D.repository_packages(wl, meta, pkgs, pypi, npm).collect()}
+    rows = {r["repository"]: r for r in D.repository_packages(wl, meta, pkgs, pypi, reg, deps).collect()}
     assert set(rows) == {r for _, r in HITS}
     assert (rows["r/npm"]["stars"], rows["r/npm"]["dependents_count"]) == (9, 2)
     assert rows["r/py"]["dependencies_count"] == 9 and rows["r/py"]["dependents_count"] is None
