@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from datatrail.functions.columns import mentions_json, present
 
+#: What decides which row of a resource id is kept, the greatest value first.
+_DEDUP_ORDER = ("name", "package_id", "url", "format")
+
 
 def valid_resources(resources: DataFrame) -> DataFrame:
     """Rows whose id, package_id and url are all present and non-empty.
@@ -26,18 +29,30 @@ def dedup_resources(valid: DataFrame) -> DataFrame:
     """One row per resource id: the row with the greatest name.
 
     Names compare in binary (code point) order with NULL lowest. Rows tied on
-    the name are resolved by the remaining columns in table order, ascending
-    with NULL last, so that the choice is repeatable. Spark plans this as a
-    top-1-per-group window whose partial limit runs before the shuffle, so a
-    heavily repeated id is reduced map-side.
+    the name are resolved by package_id, url and format in the same way, then by
+    the remaining columns in table order, ascending with NULL last, so that the
+    choice is repeatable. Spark plans this as a top-1-per-group window whose
+    partial limit runs before the shuffle, so a heavily repeated id is reduced
+    map-side.
     """
-    tiebreak = [F.col(c).asc_nulls_last() for c in valid.columns if c not in ("id", "name")]
-    order = Window.partitionBy("id").orderBy(F.col("name").desc_nulls_last(), *tiebreak)
+    first = [F.col(c).desc_nulls_last() for c in _DEDUP_ORDER]
+    rest = [F.col(c).asc_nulls_last() for c in valid.columns if c not in ("id", *_DEDUP_ORDER)]
+    order = Window.partitionBy("id").orderBy(*first, *rest)
     return (valid.withColumn("_rank", F.row_number().over(order))
             .where(F.col("_rank") == 1)
             .drop("_rank"))
 
 
+def resource_keys(valid: DataFrame) -> DataFrame:
+    """id, package_id, url and format of the rows that ``dedup_resources`` keeps.
+
+    For jobs that need no other column: the scan reads these and the name only,
+    and rows are combined before the shuffle.
+    """
+    best = valid.groupBy("id").agg(F.max(F.struct(*_DEDUP_ORDER)).alias("_best"))
+    return best.select("id", "_best.package_id", "_best.url", "_best.format")
+
+
 def clean_resources(resources: DataFrame) -> DataFrame:
     """Validated and deduplicated resources of every format."""
     return dedup_resources(valid_resources(resources))

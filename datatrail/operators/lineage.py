@@ -26,25 +26,24 @@ def resources_with_lineage(clean: DataFrame, final_ds: DataFrame,
     ds = final_ds.select(F.col("id").alias("dataset_id"), F.col("owner_org").alias("_owner"))
     orgs = final_orgs.select(F.col("id").alias("organization_id"))
     with_ds = clean.join(ds, clean["package_id"] == ds["dataset_id"], "left")
-    return left_join_non_null(with_ds, orgs, "_owner", "organization_id").select(
+    return left_join_spread(with_ds, orgs, "_owner", "organization_id", "id").select(
         *clean.columns, "dataset_id", "organization_id")
 
 
-def left_join_non_null(left: DataFrame, right: DataFrame, left_key: str,
-                       right_key: str) -> DataFrame:
-    """Left outer equi-join that never shuffles rows whose key is NULL.
+def left_join_spread(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                     spread_by: str) -> DataFrame:
+    """Left outer equi-join that spreads the rows whose key is NULL.
 
-    A NULL key matches nothing, yet a sort-merge join would still hash every
-    such row into one partition; when most rows have no key (resources
-    without a clean dataset have no owner), that partition holds most of the
-    data. Those rows bypass the join and get NULL right-side columns.
+    A NULL key matches nothing, yet a sort-merge join would hash every such row
+    into one partition; when most rows have no key (resources without a clean
+    dataset have no owner), that partition holds most of the data. A second key
+    made of ``spread_by`` deals these rows out; it is 0 for all others.
     """
-    keyed = left.where(F.col(left_key).isNotNull()).join(
-        right, F.col(left_key) == right[right_key], "left")
-    unkeyed = left.where(F.col(left_key).isNull())
-    for field in right.schema.fields:
-        unkeyed = unkeyed.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return keyed.unionByName(unkeyed)
+    deal = F.when(F.col(left_key).isNull(), F.xxhash64(spread_by)).otherwise(F.lit(0).cast("bigint"))
+    right = right.withColumn("_right_deal", F.lit(0).cast("bigint"))
+    joined = left.withColumn("_deal", deal).join(
+        right, (F.col(left_key) == F.col(right_key)) & (F.col("_deal") == F.col("_right_deal")), "left")
+    return joined.drop("_deal", "_right_deal")
 
 
 def resource_repository_mappings(lineage: DataFrame, hits: DataFrame,
@@ -59,7 +58,7 @@ def resource_repository_mappings(lineage: DataFrame, hits: DataFrame,
     lineage rows per distinct row), so a URL holding a large share of all
     hits moves one row per repository instead of one per hit. The joined
     counts are then expanded back into rows in chunks of at most
-    ``chunk_rows``, spread over tasks, so no task produces an unbounded group.
+    ``chunk_rows``.
     """
     res = (lineage.groupBy(F.col("id").alias("resource_id"), "url", "dataset_id", "organization_id")
            .agg(F.count(F.lit(1)).alias("_m")))
@@ -75,23 +74,14 @@ def resource_repository_mappings(lineage: DataFrame, hits: DataFrame,
 def expand_counts(df: DataFrame, count_col: str, chunk_rows: int) -> DataFrame:
     """Turn each row with a count of k into k copies (without the count).
 
-    Rows with at most ``chunk_rows`` copies expand in place. Larger ones are
-    cut into chunks of at most ``chunk_rows`` copies that are spread over
-    tasks by hash first, so one row with a huge count is expanded by many
-    tasks; only those rows pay for the extra shuffle.
+    Copies are made in chunks of at most ``chunk_rows``, so that no row, however
+    large its count, needs more memory than one chunk.
     """
     cols = [c for c in df.columns if c != count_col]
-    n = F.col(count_col)
-    one = F.lit(1).cast("bigint")
-    small = df.where(n <= chunk_rows).select(*cols, F.explode(F.sequence(one, n)).alias("_i"))
-    big = df.where(n > chunk_rows)
-    last = ((n - 1) / F.lit(chunk_rows)).cast("bigint")
-    chunks = (big.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
-              .withColumn("_size", F.least(F.lit(chunk_rows).cast("bigint"),
-                                           n - F.col("_chunk") * F.lit(chunk_rows)))
-              .repartition(*[F.col(c) for c in cols], F.col("_chunk")))
-    spread = chunks.select(*cols, F.explode(F.sequence(one, F.col("_size"))).alias("_i"))
-    return small.unionByName(spread).drop("_i")
+    one, size, n = F.lit(1).cast("bigint"), F.lit(chunk_rows).cast("bigint"), F.col(count_col)
+    chunks = df.select(*cols, count_col, F.explode(F.sequence(one, n, size)).alias("_from"))
+    upto = F.least(n, F.col("_from") + size - 1)
+    return chunks.select(*cols, F.explode(F.sequence(F.col("_from"), upto)).alias("_i")).drop("_i")
 
 
 def distinct_usage(lineage: DataFrame, hits: DataFrame) -> DataFrame:

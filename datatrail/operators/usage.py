@@ -219,3 +219,23 @@ def stale_used_resources(clean: DataFrame, hits: DataFrame, max_age_days: int =
             .withColumn("days_stale", age.cast("bigint"))
             .where(F.col("days_stale") > max_age_days)
             .select("resource_id", "url", "last_changed", "first_seen", "days_stale", "repositories"))
+
+
+def repository_dataset_lifetime(resources: DataFrame, hits: DataFrame) -> DataFrame:
+    """When each repository was first and last seen using each dataset.
+
+    Time decides which batch is first or last; of several batches fetched at that
+    moment, the least is first and the greatest last. Hits are reduced to one row per URL,
+    repository and batch before they meet the resources.
+    """
+    urls = (resources.where(F.col("dataset_id").isNotNull())
+            .select(F.col("url").alias("resource_url"), "dataset_id").distinct())
+    seen = (hits.where(F.col("resource_url").isNotNull()).groupBy("resource_url", "repository", "batch_id")
+            .agg(F.min("fetched_at").alias("_from"), F.max("fetched_at").alias("_to")))
+    return (seen.join(urls, "resource_url").groupBy("repository", "dataset_id")
+            .agg(F.min(F.struct(F.col("_from").isNull(), "_from", F.col("batch_id").isNull(), "batch_id")).alias("_first"),
+                 F.max(F.struct("_to", "batch_id")).alias("_last"),
+                 F.count_distinct("batch_id").alias("batches"))
+            .select("repository", "dataset_id", F.col("_first.batch_id").alias("first_batch"),
+                    F.col("_last.batch_id").alias("last_batch"), F.col("_first._from").alias("first_seen"),
+                    F.col("_last._to").alias("last_seen"), "batches"))

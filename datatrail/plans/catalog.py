@@ -32,7 +32,7 @@ def json_resources(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def json_package_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct dataset ids owning at least one JSON resource."""
-    return clean.json_package_ids(CatalogFlow(spark, base_dir).json_resources)
+    return clean.json_package_ids(CatalogFlow(spark, base_dir).json_keys)
 
 
 def clean_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def data_tests(spark: SparkSession, base_dir: str) -> DataFrame:
     """The unique and not-null id tests on the three clean models."""
     f = CatalogFlow(spark, base_dir)
     return quality.test_summary({
-        "json_resources": f.json_resources,
+        "json_resources": f.json_keys,
         "clean_datasets": f.clean_datasets,
         "clean_organizations": f.clean_organizations,
     })
@@ -135,9 +135,9 @@ def resource_repository_mappings(spark: SparkSession, base_dir: str) -> DataFram
 def orphan_resources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean resources whose package id names no raw dataset."""
     f = CatalogFlow(spark, base_dir)
-    return clean.orphan_resources(f.clean_resources, f.raw_datasets)
+    return clean.orphan_resources(f.resource_keys, f.raw_datasets)
 
 
 def format_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean resources and their datasets per normalized format."""
-    return clean.format_breakdown(CatalogFlow(spark, base_dir).clean_resources)
+    return clean.format_breakdown(CatalogFlow(spark, base_dir).resource_keys)

@@ -4,16 +4,17 @@ Each constant is a self-contained query over the input tables registered as
 views under their own names (catalog_resources, catalog_datasets, ...). The
 tests run the Spark job and the SQL on the same tables and compare the
 results as bags. Rows tied on the winning name are resolved as in the Spark
-job: the remaining columns in table order, ascending, NULL last.
+job: the greatest package_id, url and format, then the remaining columns in table
+order, ascending, NULL last.
 """
 
 _RESOURCE_TIEBREAK = ", ".join(
     f'"{c}" ASC NULLS LAST' for c in [
         "accessURL", "cache_last_updated", "cache_url", "conformsTo", "created", "describedBy",
-        "describedByType", "description", "format", "hash", "last_modified", "metadata_modified",
-        "mimetype", "mimetype_inner", "no_real_name", "package_id", "position",
+        "describedByType", "description", "hash", "last_modified", "metadata_modified",
+        "mimetype", "mimetype_inner", "no_real_name", "position",
         "resource_locator_function", "resource_locator_protocol", "resource_type", "size",
-        "state", "url", "url_type"])
+        "state", "url_type"])
 
 _CLEAN = f"""
 valid AS (
@@ -24,6 +25,8 @@ valid AS (
 clean AS (
     SELECT * EXCLUDE (_rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY id ORDER BY name DESC NULLS LAST,
+                                     package_id DESC NULLS LAST, url DESC NULLS LAST,
+                                     format DESC NULLS LAST,
                                      {_RESOURCE_TIEBREAK}) AS _rn
         FROM valid) WHERE _rn = 1
 ),

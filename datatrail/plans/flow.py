@@ -2,7 +2,9 @@
 
 ``CatalogFlow`` names each intermediate result once; every property builds a
 lazy DataFrame, so a job only pays for the steps its output needs and
-Catalyst prunes the columns it does not read.
+Catalyst prunes the columns it does not read. ``resource_keys``, ``json_keys`` and
+``lineage_keys`` hold the key columns of ``clean_resources``, ``json_resources`` and
+``lineage`` and are far cheaper, as no other column is read.
 """
 
 from __future__ import annotations
@@ -49,9 +51,17 @@ class CatalogFlow:
     def json_resources(self) -> DataFrame:
         return clean.json_resources(self.clean_resources)
 
+    @cached_property
+    def resource_keys(self) -> DataFrame:
+        return clean.resource_keys(self.valid_resources)
+
+    @cached_property
+    def json_keys(self) -> DataFrame:
+        return clean.json_resources(self.resource_keys)
+
     @cached_property
     def clean_datasets(self) -> DataFrame:
-        return clean.clean_datasets(self.raw_datasets, self.json_resources)
+        return clean.clean_datasets(self.raw_datasets, self.json_keys)
 
     @cached_property
     def clean_organizations(self) -> DataFrame:
@@ -66,17 +76,22 @@ class CatalogFlow:
         return lineage.resources_with_lineage(
             self.clean_resources, self.clean_datasets, self.clean_organizations)
 
+    @cached_property
+    def lineage_keys(self) -> DataFrame:
+        return lineage.resources_with_lineage(
+            self.resource_keys, self.clean_datasets, self.clean_organizations)
+
     @cached_property
     def mapping(self) -> DataFrame:
-        return lineage.resource_repository_mappings(self.lineage, self.search_results)
+        return lineage.resource_repository_mappings(self.lineage_keys, self.search_results)
 
     @cached_property
     def usage(self) -> DataFrame:
-        return lineage.distinct_usage(self.lineage, self.search_results)
+        return lineage.distinct_usage(self.lineage_keys, self.search_results)
 
     @cached_property
     def per_package(self) -> DataFrame:
-        return counts.resources_per_package(self.lineage)
+        return counts.resources_per_package(self.lineage_keys)
 
     @cached_property
     def dataset_counts(self) -> DataFrame:

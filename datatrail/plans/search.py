@@ -14,7 +14,7 @@ from datatrail.sources.tables import read_table
 
 def _line_matches(spark: SparkSession, base_dir: str, json_only: bool) -> DataFrame:
     f = CatalogFlow(spark, base_dir)
-    source = f.json_resources if json_only else f.clean_resources
+    source = f.json_keys if json_only else f.resource_keys
     urls = code_search.searchable_urls(source, "url")
     return code_search.url_line_matches(f.tables.code_files, urls)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from datatrail.operators import graph, similarity, sketches, usage
+from datatrail.operators import graph, lineage, similarity, sketches, usage
 from datatrail.plans.flow import CatalogFlow
 from datatrail.session import checkpoint_dir
 
@@ -77,13 +77,13 @@ def near_duplicate_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
 def unused_json_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean datasets none of whose resources is used in code."""
     f = CatalogFlow(spark, base_dir)
-    return usage.unused_json_datasets(f.clean_datasets, f.json_resources, f.usage)
+    return usage.unused_json_datasets(f.clean_datasets, f.json_keys, f.usage)
 
 
 def organization_usage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per clean organization: datasets, resources, used resources, repositories."""
     f = CatalogFlow(spark, base_dir)
-    return usage.organization_usage_report(f.clean_organizations, f.clean_datasets, f.lineage, f.usage)
+    return usage.organization_usage_report(f.clean_organizations, f.clean_datasets, f.lineage_keys, f.usage)
 
 
 def repository_usage_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,14 +107,14 @@ def usage_by_url_host(spark: SparkSession, base_dir: str) -> DataFrame:
 def first_seen_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """When each used resource was first seen in code search."""
     f = CatalogFlow(spark, base_dir)
-    return usage.first_seen_usage(f.lineage, f.hits)
+    return usage.first_seen_usage(f.lineage_keys, f.hits)
 
 
 def url_variant_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hits whose URL is a variant (case, scheme, query, trailing slash) of a
     clean resource URL but not the URL itself."""
     f = CatalogFlow(spark, base_dir)
-    return usage.url_variant_hits(f.clean_resources, f.hits)
+    return usage.url_variant_hits(f.resource_keys, f.hits)
 
 
 def dataset_license_usage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,10 +126,17 @@ def dataset_license_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 def organization_reach_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repositories first reached per organization and month, with totals."""
     f = CatalogFlow(spark, base_dir)
-    return usage.organization_reach_over_time(f.lineage, f.hits)
+    return usage.organization_reach_over_time(f.lineage_keys, f.hits)
 
 
 def stale_used_resources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Used resources last changed over a year before code first used them."""
     f = CatalogFlow(spark, base_dir)
     return usage.stale_used_resources(f.clean_resources, f.hits)
+
+
+def repository_dataset_lifetime(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last code-search batch in which a repository used a dataset."""
+    f = CatalogFlow(spark, base_dir)
+    resources = lineage.resources_with_dataset(f.resource_keys, f.clean_datasets)
+    return usage.repository_dataset_lifetime(resources, f.hits)

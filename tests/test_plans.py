@@ -61,3 +61,18 @@ def test_code_search_is_an_equi_join(spark, base):
 def test_manifest_parsing_is_arrow_batched(spark, base):
     text = plan(dependencies.manifest_packages(spark, base))
     assert "ArrowEvalPython" in text and "BatchEvalPython" not in text
+
+
+@pytest.mark.parametrize("job", [
+    usage.resource_usage_counts, catalog.json_package_ids, search.url_search_all,
+], ids=lambda j: j.__name__)
+def test_key_jobs_read_few_resource_columns(spark, base, job):
+    sections = plan(job(spark, base)).split("\n\n")
+    reads = [s.split("ReadSchema: struct<")[1] for s in sections
+             if "catalog_resources.parquet" in s and "ReadSchema" in s]
+    assert reads and all(len(r.split(",")) <= 7 for r in reads)
+
+
+def test_lineage_stands_once_in_the_mapping(spark, base):
+    text = plan(catalog.resource_repository_mappings(spark, base)).split("\n\n")[0]
+    assert "Union" not in text
