@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from datatrail.operators import upsert
+from datatrail.operators import recrawls, upsert
 from datatrail.schemas import DATASET_SCHEMA
 from datatrail.session import work_dir
 from datatrail.sources import pages as P
@@ -90,6 +90,19 @@ def dataset_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return current
 
 
+def resource_format_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Resources whose format or URL changed between download runs."""
+    pages = read_table(spark, base_dir, "portal_recrawls")
+    return recrawls.format_drift(recrawls.resource_states(P.packages(pages)), recrawls.run_order(P.good_pages(pages)))
+
+
+def moved_url_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code that uses resource URLs which their portal has changed or dropped."""
+    pages = read_table(spark, base_dir, "portal_recrawls")
+    return recrawls.moved_url_references(recrawls.resource_states(P.packages(pages)), recrawls.run_order(P.good_pages(pages)),
+                                         read_table(spark, base_dir, "search_hits"))
+
+
 LAYER_TABLES = ("datasets", "resources", "organizations", "tags", "groups", "extras",
                 "relationships", "quarantine")
 

@@ -88,6 +88,11 @@ def quarantine_bad_pages(pages: DataFrame) -> DataFrame:
                          page_reason(parsed).alias("reason"))
 
 
+def good_pages(pages: DataFrame) -> DataFrame:
+    """The page columns of every good page, with or without packages."""
+    return parse_pages(pages).where("_good").select(*PAGE_COLUMNS)
+
+
 def packages(pages: DataFrame) -> DataFrame:
     """One row per package element of every good page.
 
