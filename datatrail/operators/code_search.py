@@ -51,22 +51,24 @@ def code_lines(code_files: DataFrame) -> DataFrame:
 def url_line_matches(code_files: DataFrame, urls: DataFrame) -> DataFrame:
     """Every (file row, line, distinct URL) where the line mentions the URL.
 
-    ``urls`` comes from ``searchable_urls``. Each line yields each distinct
-    token once and a URL has one key, so every (line, URL) pair appears at
-    most once without a deduplication shuffle.
+    ``urls`` comes from ``searchable_urls``. Tokens meet the URLs without the text of
+    their line, which may be megabytes long and hold thousands of them; the text joins
+    the matches afterwards. Lines are told apart by file, number and a digest, since file
+    rows may repeat.
     """
     token = f"(?<![^{_D}])(https?://[^{_D}]*)"
-    lines = code_lines(code_files)
-    keyed = lines.select(
-        "file_id", "repository", "path", "line_number", "line",
-        F.explode(F.array_distinct(F.regexp_extract_all("line", F.lit(token), 1))).alias("_key"))
-    joined = keyed.join(urls, "_key", "inner")
-    whole_token = F.col("resource_url") == F.col("_key")
+    lines = code_lines(code_files).withColumn("_digest", F.md5("line"))
+    place = ["file_id", "line_number", "_digest"]
+    tokens = lines.select(*place, F.explode(F.array_distinct(
+        F.regexp_extract_all("line", F.lit(token), 1))).alias("_key"))
+    mentions = (tokens.join(urls, "_key").select(*[F.col(c).alias(f"_m_{c}") for c in place], "resource_url", "_simple")
+                .distinct())
+    same_line = [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in place]
     # Regex-quote the URL, then require a delimiter or the line edge around it.
     quoted = F.regexp_replace("resource_url", r"([\\\[\](){}.*+?^$|])", r"\\$1")
     bounded = F.concat(F.lit(f"(?<![^{_D}])"), quoted, F.lit(f"(?![^{_D}])"))
-    found = whole_token | (~F.col("_simple") & F.regexp_like(F.col("line"), bounded))
-    return (joined.where(found)
+    return (lines.join(mentions, same_line)
+            .where(F.col("_simple") | F.regexp_like(F.col("line"), bounded))
             .select("file_id", "resource_url", "repository", "path", "line_number", "line"))
 
 

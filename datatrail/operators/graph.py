@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from datatrail.functions.columns import prefixed
 from datatrail.operators.pairs import pairs_within_groups
 
+
 def usage_graph(mapping: DataFrame) -> DataFrame:
     """Distinct typed edges (src, dst, kind) from the usage mapping."""
     repo = prefixed("repo:", "repository")
@@ -79,6 +80,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels.select("node", F.col("label").alias("component"))
 
 
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """(node, links, core): distinct neighbours of every node, and the greatest k for which
+    it is in a set of nodes that each have k neighbours in the set; edges are undirected.
+
+    Every node starts from its number of links and falls to the greatest h such that h of
+    its neighbours stand at h or more, until nothing changes; that fixpoint is the core
+    number. Neighbours are counted by value first, so a hub's window holds distinct
+    values, at most the square root of twice the edges, and not its neighbours.
+    """
+    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    und = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    links = und.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("links")).checkpoint()
+    cores = links.select("node", F.col("links").alias("core"))
+    downwards = Window.partitionBy("src").orderBy(F.col("core").desc())
+    while True:
+        standing = (und.join(cores.withColumnRenamed("node", "dst"), "dst")
+                    .groupBy("src", "core").agg(F.count(F.lit(1)).alias("_n"))
+                    .withColumn("_n", F.sum("_n").over(downwards)))
+        held = standing.groupBy(F.col("src").alias("node")).agg(F.max(F.least("core", "_n")).alias("_held"))
+        new = (cores.join(held, "node").select("node", F.least("core", "_held").alias("core"),
+                                               (F.col("_held") < F.col("core")).alias("_fell")).checkpoint())
+        cores = new.select("node", "core")
+        if new.where("_fell").isEmpty():
+            return links.join(cores, "node")
+
+
 def node_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Random-walk rank of every node over the directed edges.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from datatrail.sources import storage
@@ -45,18 +45,26 @@ def merge_latest(spark: SparkSession, rows: DataFrame, root: str,
     return merge_into(spark, rows.select(*UPSERT_COLUMNS), root, current, newest_per_id)
 
 
-def run_diff(rows: DataFrame, before: str, after: str) -> DataFrame:
-    """(site, id, change) for ids only in ``after`` ('added'), only in
-    ``before`` ('removed'), or in both with a different greatest
-    metadata_modified ('modified'). One aggregation per (site, id), no join."""
-    r = rows.where(F.col("id").isNotNull() & F.col("run").isin(before, after))
-    b = F.col("run") == before
-    a = F.col("run") == after
-    per = r.groupBy("site", "id").agg(
-        F.max(b).alias("_in_b"), F.max(a).alias("_in_a"),
-        F.max(F.when(b, F.col("metadata_modified"))).alias("_mm_b"),
-        F.max(F.when(a, F.col("metadata_modified"))).alias("_mm_a"))
-    change = (F.when(F.col("_in_a") & ~F.col("_in_b"), F.lit("added"))
-              .when(F.col("_in_b") & ~F.col("_in_a"), F.lit("removed"))
-              .when(~F.col("_mm_b").eqNullSafe(F.col("_mm_a")), F.lit("modified")))
-    return per.select("site", "id", change.alias("change")).where(F.col("change").isNotNull())
+def run_changes(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """(site, run, id, change) between each download run of a site and the one before it:
+    ids that are new ('added'), gone ('removed'), or in both with a different greatest
+    metadata_modified ('modified').
+
+    ``rows`` has site, run, id and metadata_modified; ``runs`` has the site, run and
+    ``run_at`` (its order) of every run, those without any dataset included.
+    """
+    in_site = Window.partitionBy("site").orderBy("run_at")
+    runs = runs.select("site", "run", F.row_number().over(in_site).alias("_no"), F.lead("run").over(in_site).alias("_next"))
+    seen = (rows.where(F.col("id").isNotNull()).groupBy("site", "run", "id")
+            .agg(F.max("metadata_modified").alias("_modified")).join(runs, ["site", "run"]))
+    history = Window.partitionBy("site", "id").orderBy("_no")
+    was_there = F.coalesce(F.lag("_no").over(history) == F.col("_no") - 1, F.lit(False))
+    stays = F.coalesce(F.lead("_no").over(history) == F.col("_no") + 1, F.lit(False))
+    same = F.lag("_modified").over(history).eqNullSafe(F.col("_modified"))
+    here = F.when(~was_there & (F.col("_no") > 1), "added").when(was_there & ~same, "modified")
+    gone = F.when(~stays & F.col("_next").isNotNull(), "removed")
+    changes = seen.select("site", "id", F.array(
+        F.struct("run", here.alias("change")),
+        F.struct(F.col("_next").alias("run"), gone.alias("change"))).alias("_changes"))
+    return (changes.select("site", "id", F.inline("_changes"))
+            .where(F.col("change").isNotNull()).select("site", "run", "id", "change"))

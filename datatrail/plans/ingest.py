@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from datatrail.operators import recrawls, upsert
-from datatrail.schemas import DATASET_SCHEMA
+from datatrail.schemas import DATASET_SCHEMA, ORGANIZATION_COLUMNS, ORGANIZATION_SCHEMA
 from datatrail.session import work_dir
 from datatrail.sources import pages as P
 from datatrail.sources import storage
@@ -65,12 +65,11 @@ def quarantine_bad_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Datasets added, removed or modified between the two download runs of
-    each site."""
-    pkgs = _packages(spark, base_dir)
-    return upsert.run_diff(pkgs.select("site", "run", F.col("pkg.id").alias("id"),
-                                       F.col("pkg.metadata_modified").alias("metadata_modified")),
-                           "run1", "run2")
+    """Datasets added, removed or modified between each download run of a site
+    and the one before it."""
+    pages = read_table(spark, base_dir, "catalog_pages")
+    datasets = P.packages(pages).select("site", "run", "pkg.id", "pkg.metadata_modified")
+    return upsert.run_changes(datasets, recrawls.run_order(P.good_pages(pages)))
 
 
 def dataset_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,10 +162,27 @@ def raw_datasets(spark: SparkSession, root: str) -> DataFrame:
     return storage.read_committed(spark, root, "datasets", schema=schema)
 
 
-def catalog_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def raw_organizations(spark: SparkSession, root: str) -> DataFrame:
+    """One row per organization id of all committed loads, from the latest that has it."""
+    rows = storage.read_committed(spark, root, "organizations", ORGANIZATION_SCHEMA, keep_batch=True)
+    latest = F.max(F.struct("load_batch", *ORGANIZATION_COLUMNS)).alias("_o")
+    return rows.groupBy("id").agg(latest).select("_o.*").drop("load_batch")
+
+
+def raw_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct dataset-to-dataset links of all committed loads."""
+    columns = ("subject_package_id", "object_package_id", "type", "comment")
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    return storage.read_committed(spark, root, "relationships", schema).distinct()
+
+
+def catalog_load(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Load the landed pages into raw tables, quarantine bad pages, keep a
-    dated snapshot per site, and return the raw datasets with their site."""
-    root = work_dir(spark, "catalog-load")
+    dated snapshot per site, and return the raw datasets with their site.
+
+    The tables stand under ``root``, where later loads add to them; without one,
+    in a new folder of the session."""
+    root = root or work_dir(spark, "catalog-load")
     pages = read_table(spark, base_dir, "catalog_pages")
     batch = load_pages(spark, pages, root)
     datasets = raw_datasets(spark, root).drop("file_name")

@@ -45,11 +45,17 @@ def catalog_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return layer["clean_datasets"]
 
 
-def build_final_layer(spark: SparkSession, tables: Tables, root: str) -> dict[str, DataFrame]:
+def build_final_layer(spark: SparkSession, tables: Tables, root: str,
+                      clean_root: str | None = None) -> dict[str, DataFrame]:
     """Build and store the final layer: datasets, organizations, search
     results, resources with lineage, dataset and organization counts (largest
-    first) and the resource-to-repository mapping."""
-    layer = build_clean_layer(spark, tables, f"{root}/clean")
+    first) and the resource-to-repository mapping. It stands on the clean layer
+    stored under ``clean_root``, or on one built for it."""
+    if clean_root is None:
+        layer = build_clean_layer(spark, tables, f"{root}/clean")
+    else:
+        layer = {name: storage.layer_table_scan(spark, clean_root, name)
+                 for name in ("clean_resources", "clean_datasets", "clean_organizations")}
 
     def store(df: DataFrame, name: str) -> DataFrame:
         return storage.materialize_table(df, f"{root}/final", name)
@@ -75,9 +81,11 @@ def build_final_layer(spark: SparkSession, tables: Tables, root: str) -> dict[st
         count_tables,
         lambda: store(lineage.resource_repository_mappings(lin, hits), "resource_repository_mappings"),
     ])
+    # Files are read back in any order, so the counts are sorted for whoever reads them next.
     return {"datasets": final_ds, "organizations": final_org, "search_results": hits,
-            "resources_with_lineage": lin, "dataset_resource_counts": ds_counts,
-            "organization_resource_counts": org_counts,
+            "resources_with_lineage": lin,
+            "dataset_resource_counts": counts.by_resource_count(ds_counts),
+            "organization_resource_counts": counts.by_resource_count(org_counts),
             "resource_repository_mappings": mapping}
 
 

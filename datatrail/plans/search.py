@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from datatrail.operators import code_search
 from datatrail.plans.flow import CatalogFlow
@@ -103,13 +104,50 @@ def _loaded_batches(spark: SparkSession, root: str) -> DataFrame:
     return loaded.select("batch_id").distinct()
 
 
+RESULT_COLUMNS = "batch_id bigint, resource_url string, repository string, path string"
+LINE_COLUMNS = f"{RESULT_COLUMNS}, line_number bigint, line string"
+
+
+def _committed(spark: SparkSession, root: str, table: str, columns: str) -> DataFrame:
+    rows = storage.read_or_empty(spark, f"{root}/{table}", columns)
+    return (rows.join(_loaded_batches(spark, root), "batch_id", "left_semi")
+            .select(*(c.split()[0] for c in columns.split(", "))))
+
+
 def committed_search_results(spark: SparkSession, root: str) -> DataFrame:
     """Search results of the batches recorded as loaded."""
-    rows = storage.read_or_empty(
-        spark, f"{root}/search_results",
-        "resource_url string, repository string, path string, batch_id bigint")
-    return (rows.join(_loaded_batches(spark, root), "batch_id", "left_semi")
-            .select("batch_id", "resource_url", "repository", "path"))
+    return _committed(spark, root, "search_results", RESULT_COLUMNS)
+
+
+def committed_line_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Matched lines of the batches recorded as loaded."""
+    return _committed(spark, root, "line_matches", LINE_COLUMNS)
+
+
+def snapshot_search_tables(spark: SparkSession, root: str) -> str:
+    """Keep a dated copy of the loaded search results and line matches; return its label."""
+    return storage.write_table_snapshot(
+        {"search_results": committed_search_results(spark, root),
+         "line_matches": committed_line_matches(spark, root)}, f"{root}/snapshots")
+
+
+def search_snapshot_summary(spark: SparkSession, root: str, label: str) -> DataFrame:
+    """Per batch of one snapshot, its search results (hits) and matched lines."""
+    def rows(table: str, columns: str, hits: int) -> DataFrame:
+        kept = storage.read_table_snapshot(spark, f"{root}/snapshots", table, T.StructType.fromDDL(columns), label)
+        return kept.select("batch_id", F.lit(hits).alias("hit"))
+
+    both = rows("search_results", RESULT_COLUMNS, 1).unionByName(rows("line_matches", LINE_COLUMNS, 0))
+    return both.groupBy(F.lit(label).alias("snapshot"), "batch_id").agg(
+        F.sum("hit").cast("long").alias("hits"), F.sum(1 - F.col("hit")).cast("long").alias("line_matches"))
+
+
+def search_results_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every staged search batch, keep a dated copy of the loaded tables, and
+    count what is read back from it."""
+    root = work_dir(spark, "search-snapshot")
+    load_search_batches(spark, read_table(spark, base_dir, "search_hits"), root)
+    return search_snapshot_summary(spark, root, snapshot_search_tables(spark, root))
 
 
 def search_results_load(spark: SparkSession, base_dir: str) -> DataFrame:

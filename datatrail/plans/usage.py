@@ -51,6 +51,14 @@ def usage_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.connected_components(usage_graph(spark, base_dir))
 
 
+def usage_graph_cores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How deep every repository and dataset sits in the densely linked core of usage."""
+    checkpoint_dir(spark)
+    used = CatalogFlow(spark, base_dir).usage.where("repository is not null and dataset_id is not null")
+    return graph.core_numbers(used.select(F.concat(F.lit("repo:"), "repository").alias("src"),
+                                          F.concat(F.lit("ds:"), "dataset_id").alias("dst")))
+
+
 def usage_node_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random-walk rank of every node of the usage graph."""
     checkpoint_dir(spark)

@@ -89,16 +89,31 @@ def committed_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_committed(spark: SparkSession, root: str, table: str,
-                   schema: T.StructType) -> DataFrame:
-    """Rows of a layer table from committed batches only.
-
-    The commit log holds one row per batch, so it is small and joined as a
-    broadcast semi join.
-    """
+                   schema: T.StructType, keep_batch: bool = False) -> DataFrame:
+    """Rows of a layer table from committed batches only, with their
+    ``load_batch`` if asked for."""
     full = T.StructType(list(schema.fields) + [T.StructField("load_batch", T.StringType())])
     rows = read_or_empty(spark, f"{root}/{table}", full)
     done = committed_batches(spark, root)
-    return rows.join(done, "load_batch", "left_semi").drop("load_batch")
+    kept = rows.join(done, "load_batch", "left_semi")
+    return kept if keep_batch else kept.drop("load_batch")
+
+
+def write_table_snapshot(tables: dict[str, DataFrame], root: str) -> str:
+    """Keep copies of several tables together as one snapshot and return its label, which
+    sorts by time. Readers see all of them or none; earlier snapshots are not touched."""
+    label = batch_label()
+    for name, df in tables.items():
+        write_batch(df, root, name, label)
+    commit(next(iter(tables.values())).sparkSession, root, label)
+    return label
+
+
+def read_table_snapshot(spark: SparkSession, root: str, table: str, schema: T.StructType,
+                        label: str) -> DataFrame:
+    """One table of a snapshot, as it was written."""
+    rows = read_committed(spark, root, table, schema, keep_batch=True)
+    return rows.where(F.col("load_batch") == label).drop("load_batch")
 
 
 def write_snapshot(df: DataFrame, root: str, label: str) -> None:
@@ -129,11 +144,21 @@ TEXT_FORMAT_OPTIONS = {
 }
 
 
+#: Quotes are doubled, line breaks and outer spaces of a text stay, an empty text is
+#: written as "" and NULL as nothing.
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: On reading, what an absent value is called before it becomes NULL; no text equals it.
+CSV_ABSENT = "\x00absent\x00"
+
+
 def export_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write a table as a file set in ``fmt`` and return it read back with
     the table's schema."""
     options = dict(TEXT_FORMAT_OPTIONS) if fmt in ("json", "csv") else {}
     if fmt == "csv":
-        options["header"] = "true"
+        options |= CSV_OPTIONS
     df.write.mode("overwrite").format(fmt).options(**options).save(path)
+    if fmt == "csv":
+        options["nullValue"] = CSV_ABSENT
     return df.sparkSession.read.format(fmt).schema(df.schema).options(**options).load(path)

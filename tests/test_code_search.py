@@ -85,3 +85,13 @@ def test_json_subset_and_stored_job(spark):
     assert {tuple(r) for r in search.url_search_json(spark, base).collect()} == {
         h for h in every if h[0] in json_urls}
     assert {tuple(r) for r in search.code_search_job(spark, base).collect()} == every
+
+
+def test_long_line_and_repeated_files(spark):
+    # A made-up minified file: one line with thousands of URLs, listed twice.
+    named = [f"https://d.example/{i}.json" for i in range(3000)]
+    row = (None, "r/a", "min.js", ",".join(named))
+    files = spark.createDataFrame([row, row], "file_id bigint, repository string, path string, content string")
+    urls = code_search.searchable_urls(spark.createDataFrame([(u,) for u in [*named[:5], "https://d.example/x"]], "url string"))
+    found = code_search.url_line_matches(files, urls)
+    assert sorted(r["resource_url"] for r in found.select("resource_url").collect()) == sorted(2 * named[:5])
