@@ -106,12 +106,12 @@ def test_snapshot_diff_and_upsert(spark, base):
         a, b = per_run.get((site, "run1"), {}), per_run.get((site, "run2"), {})
         for pid in set(a) | set(b):
             if pid not in a:
-                want[(site, pid)] = "added"
+                want[(site, "run2", pid)] = "added"
             elif pid not in b:
-                want[(site, pid)] = "removed"
+                want[(site, "run2", pid)] = "removed"
             elif a[pid] != b[pid]:
-                want[(site, pid)] = "modified"
-    got = {(r["site"], r["id"]): r["change"] for r in ingest.snapshot_diff(spark, base).collect()}
+                want[(site, "run2", pid)] = "modified"
+    got = {(r["site"], r["run"], r["id"]): r["change"] for r in ingest.snapshot_diff(spark, base).collect()}
     assert got == want
     upserted = {r["id"]: r["metadata_modified"] for r in ingest.dataset_upsert(spark, base).collect()}
     assert set(upserted) == set(newest)
