@@ -90,15 +90,12 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 #: (verdict, host, path) rules that come before the list of unwanted sites.
 URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
              ("allow", "com", "/fr/"), ("block", "com", "/de/")]
-#: Sites of advertising, gambling, adult content and spam.
-UNWANTED_SITES = [f"{name}.example.{zone}" for zone in ("com", "net", "org") for name in (
-    "ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")]
 
 
 def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether to crawl each page, by its url."""
-    listed = spark.range(1).select(F.explode(F.array(*map(F.lit, UNWANTED_SITES))).alias("host"))
-    return url_filter.judge_urls(_table(spark, base_dir, "pages"), URL_RULES, listed)
+    pages = _table(spark, base_dir, "pages")
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.unwanted_hosts(pages))
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:

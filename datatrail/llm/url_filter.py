@@ -23,6 +23,18 @@ from datatrail.session import checkpoint_dir
 BITS_PER_KEY, PROBES = 10, 4
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: Whole words in the names of advertising, gambling, adult and spam hosts.
+UNWANTED_WORDS = (
+    "ads adserver adservice adserving adtrack adtracker adtracking adverts advertising banners clickbait doubleclick "
+    "popads popunder popups bet bets betting bingo blackjack bookmaker casinos gamble gambling jackpot jackpots lottery "
+    "lotto poker roulette slots sportsbet sportsbook wager adult adults camgirls camsex erotic erotica escort escorts "
+    "hentai milf naked nude nudes porn porno pornos sex sexcam sexy xxx cialis levitra linkfarm payday pharma pills "
+    "replicas spam spammer viagra").split()
+#: Parts that give such a host away inside a longer word, too.
+UNWANTED_PARTS = ["casino", "pokerstar", "sportsbet", "freeporn", "viagra"]
+#: Whole words of hosts that inform about these things or fight them.
+HARMLESS_WORDS = "anti block blocker education filter health help learning literacy prevention stop".split()
+
 
 def url_host(url: Column) -> Column:
     """From the first ``://`` to the next ``/``, ``?``, ``#`` or the end; A-Z in lower case."""
@@ -34,6 +46,18 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)\A.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def unwanted_hosts(pages: DataFrame, url_col: str = "url") -> DataFrame:
+    """(host): every host of ``pages`` whose name has an unwanted word or part and no
+    harmless word. Words end at any character but a-z. A top-level domain is no word."""
+    def word(words: list[str]) -> str:
+        return rf"(?:^|[^a-z])(?:{'|'.join(words)})(?:[^a-z].*)?\."
+
+    host = F.col("host")
+    return (pages.select(url_host(F.col(url_col).cast("string")).alias("host")).distinct()
+            .where((host.rlike(word(UNWANTED_WORDS)) | host.rlike(rf"(?:{'|'.join(UNWANTED_PARTS)}).*\."))
+                   & ~host.rlike(word(HARMLESS_WORDS))))
+
+
 def host_keys(host: Column) -> Column:
     """The host and its parent domains."""
     labels = F.split(host, r"\.")

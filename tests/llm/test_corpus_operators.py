@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from datatrail.llm import (exact_dedup, html_text, language, lm_score, mixing, near_dedup, packing,
                            quality, secrets, url_filter)
-from datatrail.llm.queries import tokenizer_file
+from datatrail.llm.queries import page_url_verdicts, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Extra columns take names that the operators use inside.
@@ -204,6 +204,15 @@ def test_cascade_is_exact_and_the_longest_rule_wins(spark):
                        2: ("w.bad.com", "/fr/1", "com/fr/", "allow"), 4: ("", "", None, "allow"), 5: ("notbad.com", "/", None, "allow")}
 
 
+def test_unwanted_hosts_are_found_among_all_pages(spark, tmp_path):
+    bad = ["www.lucky-casino7.test", "poker-night.test", "m.BestCasino.test", "xxx.films.test", *(f"ads{i}.shop.test" for i in range(40))]
+    good = ["heads.test", "specialist.test", "anti-spam.test", "adult-education.test", "news.bet", "alphabet.test", "sussex.test"]
+    hosts = spark.createDataFrame([(i, f"https://{h}/a") for i, h in enumerate(bad + good)], "page_id long, url string")
+    hosts.write.parquet(f"{tmp_path}/pages.parquet")
+    blocked = {r.page_id for r in page_url_verdicts(spark, str(tmp_path)).where("verdict = 'block'").collect()}
+    assert blocked == set(range(len(bad)))
+
+
 def test_article_text(spark):
     page = ('<nav><a href="#">Home</a></nav><article><h1>A &amp; B</h1><p>First\n paragraph <b>of</b> the story, long enough to read.<p>Second.'
             '<script>"</p>"</script></article><section class="comments"><p>Nice story, thank you very much.</p></section><footer>&copy; x</foo')
