@@ -44,7 +44,7 @@ def _share_out(nodes: DataFrame, parent: list[str], name: str) -> DataFrame:
                             .otherwise(F.least("most", left * F.col("weight") / open_weight)))
 
 
-def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]],
+def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float] | float],
                  total_tokens: float | None, max_epochs: int) -> DataFrame:
     """(levels, tokens, budget) of leaves given as (levels, tokens)."""
     available = leaves.withColumn("most", F.col("tokens") * F.lit(float(max_epochs)))
@@ -52,9 +52,12 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
     budgets = available.agg(F.least(wanted, F.sum("most")).alias("budget")).checkpoint()
     for depth, level in enumerate(levels):
         nodes = available.groupBy(*levels[:depth + 1]).agg(F.sum("most").alias("most")).where("most > 0")
-        targets = weights.get(level)
-        weight = F.col("most")
-        if targets:
+        targets = weights.get(level, {})
+        if targets == {}:
+            weight = F.col("most")
+        elif not isinstance(targets, dict):
+            weight = F.pow("most", F.lit(float(targets)))
+        else:
             listed = F.create_map(*(F.lit(x) for pair in targets.items() for x in pair))
             weight = F.coalesce(listed[F.col(level)], F.lit(min(targets.values()))).cast("double")
         nodes = nodes.withColumn("weight", weight)
@@ -66,15 +69,16 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
     return leaves.join(budgets, levels, "left").withColumn("budget", F.coalesce("budget", F.lit(0.0)))
 
 
-def mix_documents(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]],
+def mix_documents(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float] | float],
                   tokens: Column, id_col: str = "doc_id", total_tokens: float | None = None,
                   max_epochs: int = 4, seed: int = 0) -> DataFrame:
     """Every row of ``docs`` as a struct ``row``, with its levels, ``tokens`` and
     ``copies``: how often the mix takes it, 0 to ``max_epochs``.
 
     ``levels`` names the tree from the root down. ``weights`` has relative targets by
-    level and value; a value without one gets the smallest given, and a level without any
-    is split by available tokens. ``total_tokens`` defaults to all tokens of ``docs``. A
+    level and value; a value without one gets the smallest given. A number in place of a
+    level's targets weights each value by its available tokens to that power: 0 gives all
+    the same, 1, as for a level without weights, what they have. ``total_tokens`` defaults to all tokens of ``docs``. A
     null level counts as an empty text. Documents without tokens cost nothing and are
     taken once. Each leaf ends below its budget by less than one document.
     """

@@ -70,8 +70,10 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("doc_id", F.coalesce(held_out_documents(3), F.lit(False)).alias("held_out"), "lang_pred", "score"))
 
 
-#: Relative token weights of the training mix; sources share by what they have.
-MIX_WEIGHTS = {"domain": {"prose": 0.9, "table": 0.1}, "lang": {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}}
+#: Relative token weights of the training mix. Sources weigh by the square root of their
+#: tokens, so that a large one does not crowd out the others.
+MIX_WEIGHTS = {"domain": {"prose": 0.9, "table": 0.1}, "lang": {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15},
+               "source": 0.5}
 
 
 def mix_levels() -> dict[str, Column]:

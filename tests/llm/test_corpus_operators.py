@@ -14,9 +14,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from datatrail.llm import (exact_dedup, html_text, language, lm_score, mixing, near_dedup, packing,
+from datatrail.llm import (exact_dedup, html_dom, html_text, language, lm_score, mixing, near_dedup, packing,
                            quality, secrets, url_filter)
-from datatrail.llm.queries import page_url_verdicts, tokenizer_file
+from datatrail.llm.queries import document_mix, page_url_verdicts, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Extra columns take names that the operators use inside.
@@ -146,6 +146,16 @@ def test_mix_reaches_its_targets_and_repeats_at_most_max_epochs(spark):
     assert {r.copies for r in short.where("lang = 'de'").collect()} == {2}
 
 
+def test_a_large_source_leaves_room_for_the_others(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "w " * 9, "en", f"s{i % 30 if i % 30 < 4 else 0}") for i in range(3000)],
+                                 "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    used = {r.source: r.used for r in document_mix(spark, str(tmp_path)).groupBy("source")
+            .agg(F.sum(F.col("tokens") * F.col("copies")).alias("used")).collect()}
+    # s1 to s3 hold a thirtieth each, s0 the rest.
+    assert all(abs(used[s] / 27000 - 1 / (3 + 27**0.5)) < 0.01 for s in ("s1", "s2", "s3")) and abs(sum(used.values()) / 27000 - 1) < 0.01
+
+
 def test_counted_properties(spark):
     text = "A b #c\n\nA b #c\n" + " ".join(map(str, range(9))) + "\n" + " ".join(map(str, range(9)))
     verdict = quality.judge_quality(rows([(1, text), (2, "é|")], spark), None).orderBy("row.doc_id").collect()
