@@ -2,9 +2,10 @@
 
 Patterns find candidates. A credential that is in use belongs to one owner, while the
 sample keys of documentation are copied everywhere, so each candidate's hash is counted
-over the whole corpus by the distinct repositories and owners that hold it. Strings that
-only look like a key (long, with letters and digits, no keyword beside them) are reported
-when few owners hold them; the counts of every reported string are kept with its span.
+over the whole corpus by the distinct repositories and owners that hold it: many of
+either make it an example, even if one owner has all the copies. Strings that only look
+like a key (long, with letters and digits, no keyword beside them) are reported when few
+hold them; the counts of every reported string are kept with its span.
 
 Positions count code points and ends are exclusive. Spark returns matches without
 positions, so these are summed up from the pieces that splitting at the same pattern
@@ -59,12 +60,13 @@ def _listed(spans: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 repository_col: str = "doc_id", owner_col: str = "source", few_owners: int = 2) -> DataFrame:
+                 repository_col: str = "doc_id", owner_col: str = "source", few_owners: int = 2,
+                 few_repositories: int = 10) -> DataFrame:
     """One row per row of ``docs``: (id_col, found, base), where found is an array of
     (start, rank, kind, end, hash, repositories, owners, live) in text order and base is
     the part of it that patterns alone decide.
 
-    ``live``: at most ``few_owners`` owners hold the string. A ``key`` span is found only
+    ``live``: at most ``few_owners`` owners and ``few_repositories`` repositories hold the string. A ``key`` span is found only
     if it is live and no other span overlaps it. Null text counts as empty; a null owner
     or repository counts as one more.
     """
@@ -84,7 +86,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     judged = (each.withColumn("hash", F.col("span.hash")).join(counts, "hash")
               .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
                   "span.start", "span.rank", "span.kind", "span.end", "hash", "repositories", "owners",
-                  (F.col("owners") <= few_owners).alias("live")))).alias("judged")))
+                  ((F.col("owners") <= few_owners) & (F.col("repositories") <= few_repositories)).alias("live")))).alias("judged")))
     result = spans.select("id", "row").join(judged, "row", "left")
     every = F.coalesce("judged", F.array().cast(judged.schema["judged"].dataType))
     base = F.filter(every, lambda s: s["kind"] != "key")

@@ -229,3 +229,9 @@ def test_article_text(spark):
     pages = spark.createDataFrame([(1, page), (2, None), (3, "")], "page_id long, html string")
     texts = html_text.extract_text(pages, html_text.train_page_model(pages)).select("row.page_id", "text").collect()
     assert dict(texts) == {1: "A & B\nFirst paragraph of the story, long enough to read.\nSecond.", 2: "", 3: ""}
+def test_a_key_in_many_repositories_of_one_owner_is_an_example(spark):
+    docs = spark.createDataFrame([*((i, "see Copied0123456789Sample", "hot") for i in range(40)), (40, "see Single0123456789Secret", "hot")],
+                                 "doc_id long, text string, source string")
+    assert {r.doc_id for r in secrets.secret_report(secrets.find_secrets(docs)).where("n_live > 0").collect()} == {40}
+
+
