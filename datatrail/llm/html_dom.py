@@ -9,15 +9,33 @@ from html import unescape
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
                    "q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|iframe|svg|object|select|textarea|button|title"
+#: Elements whose content is never text of the page. That of raw ones is no markup either,
+#: and an unclosed one takes the rest of the page.
+RAW = "script|style|iframe"
+HIDDEN = frozenset("noscript template svg object select textarea button title".split())
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(?:{HIDDEN})\b[^>]*>.*?(?:</(?:{HIDDEN})\s*>|\Z)|<[!?][^>]*(?:>|\Z)"""
+    rf"""<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)|<[!?][^>]*(?:>|\Z)"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)""",
     re.S | re.I)
 _NAMES = re.compile(r"""(?:class|id|role|x-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
+def _hidden_parts(tokens: list[re.Match]) -> dict[int, int]:
+    """The closing tag of each hidden element by its opening tag, both as numbers of
+    tokens. Unclosed elements and self-closed svg have no content and are left out."""
+    parts, open_tags = {}, {}
+    for number, token in enumerate(tokens):
+        tag = (token.group(3) or token.group(6) or "").lower()
+        if tag not in HIDDEN:
+            continue
+        if token.group(2) or token.group(5):
+            if open_tags.get(tag):
+                parts[open_tags[tag].pop()] = number
+        elif tag != "svg" or not token.group().endswith("/>"):
+            open_tags.setdefault(tag, []).append(number)
+    return parts
+
+
 def read_page(html: str) -> tuple[list[tuple[int, str, str]], list[tuple[int, str, int]]]:
     """(elements, blocks). An element is (parent, tag, names), where names are its
     class, id and role, in page order with the page itself first; a block is
@@ -35,16 +53,24 @@ def read_page(html: str) -> tuple[list[tuple[int, str, str]], list[tuple[int, st
         text.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(html):
+    tokens = list(_TOKEN.finditer(html))
+    hidden, shown_from = _hidden_parts(tokens), 0
+    for number, token in enumerate(tokens):
+        if number < shown_from:
+            at = token.end()
+            continue
         if token.start() > at:
             text.append(html[at:token.start()])
             if in_link:
                 linked += token.start() - at
         at = token.end()
-        closing, tag, rest = token.group(1, 2, 3) if token.group(2) else token.group(4, 5, 6)
+        closing, tag, rest = token.group(2, 3, 4) if token.group(3) else token.group(5, 6, 7)
         if tag is None:
             continue
         tag = tag.lower()
+        if tag in HIDDEN:
+            shown_from = hidden.get(number, number) + 1
+            continue
         if tag in INLINE:
             if tag == "a":
                 in_link = not closing

@@ -235,3 +235,13 @@ def test_a_key_in_many_repositories_of_one_owner_is_an_example(spark):
     assert {r.doc_id for r in secrets.secret_report(secrets.find_secrets(docs)).where("n_live > 0").collect()} == {40}
 
 
+@pytest.mark.parametrize("page, texts", [
+    ('<p>One.</p><svg class="i"/><p>Two.</p><p>Three.</p>', ["One.", "Two.", "Three."]),
+    ("<p>One.</p><button>Two<p>Three.</p>", ["One.", "Two", "Three."]),
+    ("<p>One.</p><button-group>Two.</button-group><p>Three.</p>", ["One.", "Two.", "Three."]),
+    ("<p>One.</p><svg><title>x</title><svg>y</svg>z</svg><select><option>v</select><p>Two.</p>", ["One.", "Two."]),
+    ("<p>One.</p><script>'</style>'</SCRIPT ><p>Two.</p><style>p", ["One.", "Two."])])
+def test_hidden_elements_end_at_their_own_closing_tag(page, texts):
+    assert [text for _, text, _ in html_dom.read_page(page)[1]] == texts
+
+
