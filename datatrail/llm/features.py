@@ -91,6 +91,28 @@ def bounded_sample(rows: DataFrame, key: Column, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_003)) <= part * 1_000_003).limit(most)
 
 
+def label_sample(rows: DataFrame, value: str, most: int) -> tuple[DataFrame, dict]:
+    """(sample, counts): about ``most`` (label, value) rows, in equal parts for all labels
+    as far as they have that many distinct values, and the estimated number of these by
+    label. Every label has a part, each value counts once however often it occurs, and
+    parts are spread evenly by a hash of the value."""
+    placed = rows.select("label", value, F.xxhash64(value, F.lit("sample")).alias("place"))
+    counts = {r["label"]: r["n"] for r in placed.groupBy("label").agg(F.approx_count_distinct("place", 0.02).alias("n")).collect()}
+    each = max(20, most // max(1, len(counts)))
+    limits = F.create_map(*(F.lit(x) for label, n in counts.items() for x in (label, int(1_000_003 * min(1.0, each / max(1, 0.9 * n))))))
+    picked = placed.where(F.pmod("place", F.lit(1_000_003)) <= limits[F.col("label")]) if counts else placed
+    return picked.groupBy("label", "place").agg(F.first(value).alias(value)).select("label", value), counts
+
+
+def held_back(labels: np.ndarray, part: int) -> np.ndarray:
+    """Whether a row is held back from fitting: every ``part``-th of each label."""
+    order = np.argsort(labels, kind="stable")
+    ranked = labels[order]
+    place = np.empty(len(labels), np.int64)
+    place[order] = np.arange(len(labels)) - np.searchsorted(ranked, ranked)
+    return place % part == part - 1
+
+
 def as_matrix(rows: DataFrame) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
     """(labels, row, column, value) of ``sparse_rows``, fetched as arrays."""
     table = rows.toArrow().combine_chunks()

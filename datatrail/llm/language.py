@@ -1,7 +1,7 @@
 """Language identification by sparse multinomial logistic regression.
 
 Features are TF-IDF weighted character n-grams. Document frequencies cover all
-training texts; the weights are fitted to a bounded sample of them with
+training texts; the weights are fitted to a bounded sample of each language with
 follow-the-regularized-leader and elastic-net penalties, which leaves most at exactly
 zero. A temperature, fitted to texts held back from training, makes the scores
 probabilities.
@@ -93,18 +93,19 @@ def fit_temperature(scores: np.ndarray, label: np.ndarray) -> float:
 def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                          sample_rows: int = 4000) -> LanguageModel | None:
     """Learn from all rows with a text and a language: document frequencies from
-    every one, weights from at most ``sample_rows``. None without any such row."""
+    every one, weights from about ``sample_rows`` distinct texts, shared equally by all
+    languages. None without any such row."""
     known = docs.select(F.col(lang_col).cast("string").alias("label"), F.col(text_col).cast("string").alias("text")).dropna()
     frequency, texts = document_frequencies(known.select("text"))
-    rows, row, column, value = X.as_matrix(
-        X.sparse_rows(X.bounded_sample(known, F.col("text"), sample_rows), FAMILIES, BITS, lower=True))
+    sample, _ = X.label_sample(known, "text", sample_rows)
+    rows, row, column, value = X.as_matrix(X.sparse_rows(sample, FAMILIES, BITS, lower=True))
     languages = sorted(set(rows))
     if not languages:
         return None
     idf = np.log((1 + texts) / (1 + frequency)) + 0.05
     value = value * idf[column] * SCALE
     label = np.array([languages.index(label) for label in rows])
-    apart = np.arange(len(rows)) % 5 == 4
+    apart = X.held_back(label, 5)
     number, fitted = np.cumsum(~apart) - 1, ~apart[row]
     weights = fit_ftrl(number[row[fitted]], column[fitted], value[fitted], label[~apart], len(idf), len(languages))
     scores = np.stack([np.bincount(row, value * weights[column, k], len(rows)) for k in range(len(languages))], 1)

@@ -175,6 +175,23 @@ def test_quality_and_language_hold_out(sf_mid, spark):
     assert np.mean([r.lang == r.lang_pred for r in told]) > 0.97
 
 
+def test_a_rare_language_is_learned_beside_many_copies(spark):
+    texts = [("en", "the same old text")] * 3000 + [("en", " ".join(prose(i, 9))) for i in range(3000)] + [("el", "λόγος και άνθρωπος")]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, lang string, text string")
+    model = language.train_language_model(docs, sample_rows=100)
+    told = dict(language.identify_language(docs.where("doc_id >= 5900"), model).select("doc_id", "lang_pred").collect())
+    assert model.languages == ["el", "en"] and told.pop(6000) == "el" and set(told.values()) == {"en"}
+
+
+def test_few_bad_labels_among_many_still_train_a_model(spark):
+    docs = spark.createDataFrame([(i, " ".join(prose(i, 30)) if i % 300 else "#$ %% || zzz " * 9) for i in range(9000)],
+                                 "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 300 > 0).cast("int").alias("quality"))
+    model = quality.train_quality_model(docs, labels, sample_rows=300)
+    judged = quality.judge_quality(docs, model).where("row.doc_id % 30 = 0").collect()
+    assert all((r.verdict.quality > 0.5) == (r.row.doc_id % 300 > 0) for r in judged)
+
+
 def test_probabilities_of_the_unit_model_sum_to_one():
     counts = np.random.default_rng(0).poisson(0.3, (16, 16, 16)).astype(np.float32)
     assert np.allclose((10.0 ** lm_score.train_log_bilinear(counts, steps=20)).sum(2), 1, atol=1e-4)
