@@ -2,8 +2,8 @@
 
 ``text_counts`` measures each whole text. Documents that pass the counted rules are
 judged by a logistic regression over hashed words and character n-grams. It is
-trained on a bounded sample of labelled rows and calibrated on a part of the sample
-that it was not fitted to, so that its output is a probability; documents are scored in
+trained on a bounded sample of either label and calibrated on a part of the sample that
+it was not fitted to, and to how often the labels occur, so that its output is a probability; documents are scored in
 Arrow batches against a fixed threshold.
 """
 
@@ -67,22 +67,26 @@ def calibrate(scores: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         label_col: str = "quality", sample_rows: int = 3000) -> QualityModel | None:
-    """Fit on at most ``sample_rows`` labelled documents; None when the labels have
-    fewer than ten documents of either kind. Null labels and ids are left out."""
-    labelled = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    sample = X.bounded_sample(labelled.dropna(), F.col("id"), sample_rows)
+    """Fit on about ``sample_rows`` labelled documents, half of them good if there are
+    enough; None when all labels have fewer than ten documents of either kind. Null labels
+    and ids are left out."""
+    labelled = labels.select(F.col(id_col).alias("id"), (F.col(label_col).cast("int") == 1).alias("label")).dropna()
+    labelled = labelled.join(docs.select(F.col(id_col).alias("id")), "id", "left_semi")
+    sample, counts = X.label_sample(labelled, "id", sample_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     rows, row, column, value = X.as_matrix(X.sparse_rows(
         texts.join(F.broadcast(sample), "id").select("label", "text"), FAMILIES, BITS, lower=False))
-    good = np.array([label == 1 for label in rows], bool)
+    good = np.array(rows, bool)
     if min(good.sum(), (~good).sum()) < 10:
         return None
-    apart = np.arange(len(rows)) % 4 == 3
+    apart = X.held_back(good, 4)
     number = np.cumsum(~apart) - 1
     fitted = ~apart[row]
     weights = fit_logistic(number[row[fitted]], column[fitted], value[fitted], good[~apart], len(FAMILIES) << BITS)
     scores = np.bincount(row, value * weights[column], len(rows))
-    return QualityModel(weights.reshape(len(FAMILIES), -1, 1), *calibrate(scores[apart], good[apart]))
+    slope, shift = calibrate(scores[apart], good[apart])
+    shift += float(np.log(counts[True] / counts[False] * (~good).sum() / good.sum()))
+    return QualityModel(weights.reshape(len(FAMILIES), -1, 1), slope, shift)
 
 
 def count_properties(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
