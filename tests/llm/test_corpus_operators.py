@@ -193,8 +193,23 @@ def test_few_bad_labels_among_many_still_train_a_model(spark):
 
 
 def test_probabilities_of_the_unit_model_sum_to_one():
-    counts = np.random.default_rng(0).poisson(0.3, (16, 16, 16)).astype(np.float32)
-    assert np.allclose((10.0 ** lm_score.train_log_bilinear(counts, steps=20)).sum(2), 1, atol=1e-4)
+    rng = np.random.default_rng(0)
+    model = lm_score.new_model(np.append(lm_score.END, np.arange(1, 30)), np.arange(30, 0, -1.0), np.ones(lm_score.CLASSES))
+    model.rows += rng.normal(0, 0.3, model.rows.shape).astype(np.float32)
+    units = np.arange(model.contexts)
+    for before, last in rng.integers(0, 30, (5, 2)):
+        p = 10.0 ** lm_score.unit_log10(model, np.full(len(units), before), np.full(len(units), last), units)
+        assert abs(p.sum() - 1) < 1e-4
+
+
+def test_likely_word_pairs_score_above_unlikely_ones(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"a{k}ing b{k}ing" for k in rng.choices(range(100), k=20)) for _ in range(3000)]
+    right = [" ".join(f"a{k}ing b{k}ing" for k in range(i, i + 20)) for i in range(50)]
+    wrong = [" ".join(f"a{k}ing b{k + 7}ing" for k in range(i, i + 20)) for i in range(50)]
+    docs = rows(enumerate(texts + right + wrong), spark)
+    score = {r.doc_id: r.score for r in lm_score.score_texts(docs, F.col("doc_id") >= 3000).collect()}
+    assert np.mean([score[i] for i in range(3000, 3050)]) > np.mean([score[i] for i in range(3050, 3100)]) + 10
 
 
 def test_base_score_counts_words_and_ends(spark):
