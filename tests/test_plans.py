@@ -7,7 +7,9 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from datatrail.operators.lineage import expand_counts
 from datatrail.plans import catalog, dependencies, search, usage
 from tests.conftest import data_root
 
@@ -76,3 +78,11 @@ def test_key_jobs_read_few_resource_columns(spark, base, job):
 def test_lineage_stands_once_in_the_mapping(spark, base):
     text = plan(catalog.resource_repository_mappings(spark, base)).split("\n\n")[0]
     assert "Union" not in text
+
+
+def test_copies_of_one_row_are_written_by_several_tasks(spark):
+    rows = spark.createDataFrame([("hot", 95), ("cold", 2)], "name string, n long").coalesce(1)
+    found = (expand_counts(rows, "n", 10).withColumn("task", F.spark_partition_id())
+             .groupBy("name").agg(F.count("*"), F.count_distinct("task")).collect())
+    by_name = {name: (n, tasks) for name, n, tasks in found}
+    assert by_name["hot"][0] == 95 and by_name["hot"][1] > 1 and by_name["cold"] == (2, 1)
