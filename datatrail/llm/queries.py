@@ -14,6 +14,7 @@ from datatrail.llm import (
     exact_dedup,
     html_text,
     language,
+    line_dedup,
     lm_score,
     mixing,
     near_dedup,
@@ -115,3 +116,10 @@ def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = _table(spark, base_dir, "pages")
     texts = html_text.extract_text(pages, html_text.train_page_model(pages))
     return texts.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_kept_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that ten or more documents share."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    cleaned = line_dedup.drop_common_lines(docs, line_dedup.update_index(docs))
+    return cleaned.select("row.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
