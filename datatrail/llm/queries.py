@@ -19,6 +19,7 @@ from datatrail.llm import (
     mixing,
     near_dedup,
     packing,
+    phrases,
     quality,
     secrets,
     url_filter,
@@ -123,3 +124,8 @@ def document_kept_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     cleaned = line_dedup.drop_common_lines(docs, line_dedup.update_index(docs))
     return cleaned.select("row.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def corpus_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(_table(spark, base_dir, "documents"))
