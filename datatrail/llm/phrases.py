@@ -41,7 +41,7 @@ def read_words(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, np.ndar
     follows tells how many words, up to two, come after a word in the same piece."""
     for lang in pc.unique(batch.column(0)):
         texts = batch.column(1).filter(pc.equal(batch.column(0), lang))
-        for _, _, data, offsets in W.text_slices(texts, 4 * W.SLICE_BYTES):
+        for _, _, data, offsets in W.text_slices(texts):
             data = _PLAIN[data]
             starts, ends, first = W.word_spans(data, offsets)
             hashes = np.maximum(W.span_hashes(data, starts, ends, lower=False), 1).view(np.int64)
