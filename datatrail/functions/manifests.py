@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from datatrail.sources.pages import complete_object
+from datatrail.sources.pages import whole_object
 
 MANIFEST_RESULT = T.StructType([
     T.StructField("parsed", T.BooleanType(), False),
@@ -59,7 +59,7 @@ def toml_package_name(content: Column) -> Column:
 def json_package_name(content: Column) -> Column:
     """(parsed, package_name) of a package.json text: parsed when it is one
     complete JSON object; the name when its top-level 'name' is text."""
-    member = F.from_json(content, "name variant")["name"]
-    is_object = complete_object(content)
-    name = F.when(is_object & (F.schema_of_variant(member) == "STRING"), F.try_variant_get(member, "$", "string"))
-    return F.struct(is_object.alias("parsed"), name.alias("package_name"))
+    read = whole_object(content, "name variant")
+    member = read["name"]
+    name = F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))
+    return F.struct(read.isNotNull().alias("parsed"), name.alias("package_name"))

@@ -74,19 +74,17 @@ def resource_repository_mappings(lineage: DataFrame, hits: DataFrame,
 def expand_counts(df: DataFrame, count_col: str, chunk_rows: int) -> DataFrame:
     """Turn each row with a count of k into k copies (without the count).
 
-    Rows with at most ``chunk_rows`` copies expand in place. Larger ones are cut into
-    chunks of at most that many, which are dealt out to all shuffle partitions first, so
-    that many tasks write the copies of one row. The number of partitions is given
-    because adaptive execution would merge these few small rows into one again.
+    Counts are cut into chunks of at most ``chunk_rows``. The chunks, still one narrow row
+    each, are dealt out to all shuffle partitions before they are expanded, so that many
+    tasks write the copies of one row. The number of partitions is given because adaptive
+    execution would merge these few small rows into one again.
     """
     cols = [c for c in df.columns if c != count_col]
     one, size, n = F.lit(1).cast("bigint"), F.lit(chunk_rows).cast("bigint"), F.col(count_col)
-    small = df.where(n <= size).select(*cols, F.explode(F.sequence(one, n)).alias("_i"))
-    chunks = (df.where(n > size).select(*cols, count_col, F.explode(F.sequence(one, n, size)).alias("_from"))
+    chunks = (df.where(n > 0).select(*cols, count_col, F.explode(F.sequence(one, n, size)).alias("_from"))
               .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols, "_from"))
     upto = F.least(n, F.col("_from") + size - 1)
-    spread = chunks.select(*cols, F.explode(F.sequence(F.col("_from"), upto)).alias("_i"))
-    return small.unionByName(spread).drop("_i")
+    return chunks.select(*cols, F.explode(F.sequence(F.col("_from"), upto)).alias("_i")).drop("_i")
 
 
 def distinct_usage(lineage: DataFrame, hits: DataFrame) -> DataFrame:

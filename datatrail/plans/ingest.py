@@ -8,55 +8,59 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from datatrail.operators import recrawls, upsert
-from datatrail.schemas import DATASET_SCHEMA, ORGANIZATION_COLUMNS, ORGANIZATION_SCHEMA
+from datatrail.schemas import DATASET_SCHEMA, ORGANIZATION_COLUMNS, ORGANIZATION_SCHEMA, PACKAGE_SCHEMA
 from datatrail.session import work_dir
 from datatrail.sources import pages as P
 from datatrail.sources import storage
 from datatrail.sources.tables import read_table
 
 
-def _packages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.packages(read_table(spark, base_dir, "catalog_pages"))
+def _packages(spark: SparkSession, base_dir: str, package: T.StructType) -> DataFrame:
+    return P.packages(read_table(spark, base_dir, "catalog_pages"), package)
+
+
+def _members(*names: str) -> T.StructType:
+    return T.StructType([PACKAGE_SCHEMA[name] for name in names])
 
 
 def catalog_json_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per package occurrence of every good page."""
-    return P.catalog_json_scan(_packages(spark, base_dir))
+    return P.catalog_json_scan(_packages(spark, base_dir, P.PACKAGE_OUTLINE))
 
 
 def shred_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 23 scalar dataset columns of every package."""
-    return P.shred_datasets(_packages(spark, base_dir))
+    return P.shred_datasets(_packages(spark, base_dir, DATASET_SCHEMA))
 
 
 def shred_resources(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per nested resource of every package."""
-    return P.shred_resources(_packages(spark, base_dir))
+    return P.shred_resources(_packages(spark, base_dir, _members("resources")))
 
 
 def shred_organizations(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per distinct publishing organization."""
-    return P.shred_organizations(_packages(spark, base_dir))
+    return P.shred_organizations(_packages(spark, base_dir, _members("organization")))
 
 
 def shred_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dataset-to-tag rows."""
-    return P.shred_tags(_packages(spark, base_dir))
+    return P.shred_tags(_packages(spark, base_dir, _members("id", "tags")))
 
 
 def shred_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dataset-to-group rows."""
-    return P.shred_groups(_packages(spark, base_dir))
+    return P.shred_groups(_packages(spark, base_dir, _members("id", "groups")))
 
 
 def shred_extras(spark: SparkSession, base_dir: str) -> DataFrame:
     """Key/value metadata rows of each dataset."""
-    return P.shred_extras(_packages(spark, base_dir))
+    return P.shred_extras(_packages(spark, base_dir, _members("id", "extras")))
 
 
 def shred_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct dataset-to-dataset links."""
-    return P.shred_relationships(_packages(spark, base_dir))
+    return P.shred_relationships(_packages(spark, base_dir, _members("relationships_as_subject", "relationships_as_object")))
 
 
 def quarantine_bad_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,7 +72,7 @@ def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Datasets added, removed or modified between each download run of a site
     and the one before it."""
     pages = read_table(spark, base_dir, "catalog_pages")
-    datasets = P.packages(pages).select("site", "run", "pkg.id", "pkg.metadata_modified")
+    datasets = P.packages(pages, _members("id", "metadata_modified")).select("site", "run", "pkg.id", "pkg.metadata_modified")
     return upsert.run_changes(datasets, recrawls.run_order(P.good_pages(pages)))
 
 
@@ -82,23 +86,23 @@ def dataset_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
             .orderBy("_t", "run").collect()]
     current = None
     for run in runs:
-        rows = P.shred_datasets(P.packages(pages.where(F.col("run") == run)))
+        rows = P.shred_datasets(P.packages(pages.where(F.col("run") == run), DATASET_SCHEMA))
         current = upsert.merge_latest(spark, rows, f"{root}/datasets", current)
     if current is None:
-        return upsert.newest_per_id(P.shred_datasets(P.packages(pages)))
+        return upsert.newest_per_id(P.shred_datasets(P.packages(pages, DATASET_SCHEMA)))
     return current
 
 
 def resource_format_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Resources whose format or URL changed between download runs."""
     pages = read_table(spark, base_dir, "portal_recrawls")
-    return recrawls.format_drift(recrawls.resource_states(P.packages(pages)), recrawls.run_order(P.good_pages(pages)))
+    return recrawls.format_drift(recrawls.resource_states(P.packages(pages, _members("resources"))), recrawls.run_order(P.good_pages(pages)))
 
 
 def moved_url_references(spark: SparkSession, base_dir: str) -> DataFrame:
     """Code that uses resource URLs which their portal has changed or dropped."""
     pages = read_table(spark, base_dir, "portal_recrawls")
-    return recrawls.moved_url_references(recrawls.resource_states(P.packages(pages)), recrawls.run_order(P.good_pages(pages)),
+    return recrawls.moved_url_references(recrawls.resource_states(P.packages(pages, _members("resources"))), recrawls.run_order(P.good_pages(pages)),
                                          read_table(spark, base_dir, "search_hits"))
 
 
@@ -119,9 +123,7 @@ def load_pages(spark: SparkSession, pages: DataFrame, root: str) -> str:
     new = pages.join(loaded.select("file_name"), "file_name", "left_anti")
     batch = storage.batch_label()
     staging = f"{root}/_staging/load_batch={batch}"
-    parsed = P.parse_pages(new)
-    parsed = parsed.withColumn("_reason", F.when(~F.col("_good"), P.page_reason(parsed)))
-    parsed.select(*P.PAGE_COLUMNS, "_good", "_reason", "_doc").write.mode("overwrite").parquet(staging)
+    P.parse_pages(new).select(*P.PAGE_COLUMNS, "_good", "_reason", "_doc").write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     if staged.limit(1).count() == 0:
         return ""

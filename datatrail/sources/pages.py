@@ -27,11 +27,21 @@ from datatrail.schemas import (
 PAGE_COLUMNS = ["file_name", "site", "run", "page_offset", "fetched_at"]
 
 
-def complete_object(text: Column) -> Column:
-    """True when the text is one complete JSON object, with nothing missing or
-    trailing. Within brackets it must be an array's only element."""
-    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
-    return F.coalesce(alone & text.rlike(r"\A\s*\{"), F.lit(False))
+#: What Spark's JSON reader would also accept and no other reader does.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: The parts of a page that tell whether it is good.
+ENVELOPE = "success boolean, result struct<results: string>"
+#: What a list of packages needs to know of each.
+PACKAGE_OUTLINE = T.StructType([PACKAGE_SCHEMA["id"], PACKAGE_SCHEMA["name"],
+                                T.StructField("resources", T.ArrayType(T.StringType()))])
+
+
+def whole_object(text: Column, schema: str) -> Column:
+    """The members that ``schema`` names, if the text is one complete JSON object with
+    nothing missing or trailing, else NULL. Within brackets it must be an array's only
+    element, whose text is then read."""
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.when(text.rlike(r"\A\s*\{") & (F.size(elements) == 1), F.from_json(F.get(elements, 0), schema))
 
 
 def _raw_type(kind: T.DataType) -> T.DataType:
@@ -48,7 +58,8 @@ def typed_elements(elements: Column, kind: T.StructType) -> Column:
 
     def member(value: Column, of: T.DataType) -> Column:
         if isinstance(of, T.ArrayType):
-            return typed_elements(F.from_json(value, "array<string>"), of.elementType)
+            elements = F.from_json(value, "array<string>")
+            return elements if isinstance(of.elementType, T.StringType) else typed_elements(elements, of.elementType)
         if isinstance(of, T.StructType):
             return F.when(value.startswith("{"), F.get(typed_elements(F.array(value), of), 0))
         if isinstance(of, (T.StringType, T.TimestampNTZType)):
@@ -62,30 +73,23 @@ def typed_elements(elements: Column, kind: T.StructType) -> Column:
                        lambda r: F.struct(*(member(r[f.name], f.dataType).alias(f.name) for f in kind)))
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``_doc`` (success and the typed packages) and ``_good`` to each page row."""
-    body = F.from_json("body", "success boolean, result struct<results: string>")
+def parse_pages(pages: DataFrame, package: T.StructType = PACKAGE_SCHEMA) -> DataFrame:
+    """Add to each page row ``_doc`` (success and the packages, with the members of
+    ``package``), ``_good``, and ``_reason``: why a page is not good, 'unparsable', 'failed'
+    or 'malformed'."""
     elements = F.from_json(F.col("_body.result.results"), "array<string>")
-    doc = F.struct(F.col("_body.success").alias("success"), F.struct(
-        typed_elements(elements, PACKAGE_SCHEMA).alias("results")).alias("result"))
-    parsed = pages.withColumn("_body", F.when(complete_object(F.col("body")), body)).withColumn("_doc", doc)
-    return parsed.withColumn("_good", F.coalesce(F.col("_doc.success"), F.lit(False))
-                             & F.col("_doc.result.results").isNotNull()).drop("_body")
-
-
-def page_reason(parsed: DataFrame) -> Column:
-    """Why a page is not good: 'unparsable', 'failed' or 'malformed'."""
-    return (F.when(~complete_object(F.col("body")), F.lit("unparsable"))
-            .when(~F.coalesce(F.col("_doc.success"), F.lit(False)), F.lit("failed"))
-            .when(F.col("_doc.result.results").isNull(), F.lit("malformed")))
+    succeeded = F.coalesce(F.col("_body.success"), F.lit(False))
+    doc = F.struct(F.col("_body.success").alias("success"), F.struct(typed_elements(elements, package).alias("results")).alias("result"))
+    reason = (F.when(F.col("_body").isNull(), "unparsable").when(~succeeded, "failed").when(elements.isNull(), "malformed"))
+    return pages.withColumn("_body", whole_object(F.col("body"), ENVELOPE)).select(
+        *pages.columns, doc.alias("_doc"), (succeeded & elements.isNotNull()).alias("_good"), reason.alias("_reason"))
 
 
 def quarantine_bad_pages(pages: DataFrame) -> DataFrame:
     """One row per page that is not good, with the reason, so that it can be
     fetched again. A page later fetched again successfully is still listed."""
-    parsed = parse_pages(pages).where(~F.col("_good"))
-    return parsed.select("file_name", "site", "run", "page_offset",
-                         page_reason(parsed).alias("reason"))
+    return (parse_pages(pages).where(~F.col("_good"))
+            .select("file_name", "site", "run", "page_offset", F.col("_reason").alias("reason")))
 
 
 def good_pages(pages: DataFrame) -> DataFrame:
@@ -93,13 +97,14 @@ def good_pages(pages: DataFrame) -> DataFrame:
     return parse_pages(pages).where("_good").select(*PAGE_COLUMNS)
 
 
-def packages(pages: DataFrame) -> DataFrame:
+def packages(pages: DataFrame, package: T.StructType = PACKAGE_SCHEMA) -> DataFrame:
     """One row per package element of every good page.
 
     Columns: the page columns, ``position`` (index in the page from 0) and
-    ``pkg`` (the typed package struct).
+    ``pkg`` (a struct with the members of ``package``). Naming few members spares the
+    reading of the others.
     """
-    parsed = parse_pages(pages).where(F.col("_good"))
+    parsed = parse_pages(pages, package).where(F.col("_good"))
     return parsed.select(*PAGE_COLUMNS,
                          F.posexplode("_doc.result.results").alias("position", "pkg"))
 

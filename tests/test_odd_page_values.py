@@ -18,6 +18,8 @@ def landed(spark):
     bodies = [f'{{"success": true, "success": true, "result": {{"results": [{ELEMENTS}, 3, {{"id": 7}}]}}}}',
               '{"success": true, "result": {"results": []}} }', '{"success": true, "result": {"results": [',
               '{"success": false}', '{"success": true, "result": {"results": 5}}']
+    bodies += ["{'success': true, 'result': {'results': []}}", '{"success": true, "result": {"results": [{"size": NaN}]}}',
+               '{"success": true, "result": {"results": []}}, {}', None]
     return spark.createDataFrame([(f"f{i}", "s", "run1", i, dt.datetime(2024, 1, 1), b) for i, b in enumerate(bodies)],
                                  "file_name string, site string, run string, page_offset long, fetched_at timestamp_ntz, body string")
 
@@ -33,13 +35,15 @@ def test_odd_values_cost_no_neighbours(landed):
 
 def test_bad_pages_and_reasons(landed):
     assert dict(P.quarantine_bad_pages(landed).select("file_name", "reason").collect()) == {
-        "f1": "unparsable", "f2": "unparsable", "f3": "failed", "f4": "malformed"}
+        "f1": "unparsable", "f2": "unparsable", "f3": "failed", "f4": "malformed",
+        "f5": "unparsable", "f6": "unparsable", "f7": "unparsable", "f8": "unparsable"}
 
 
 def test_manifest_objects(spark):
-    rows = spark.createDataFrame([('{"name": "a", "name": "b"}',), ('{"name":"a"} }',), ('{"name": 5}',), ("[]",)], "c string")
+    rows = spark.createDataFrame([('{"name": "a", "name": "b"}',), ('{"name":"a"} }',), ('{"name": 5}',), ("[]",),
+                                  ("{'name': 'a'}",), ('{"name": "a", "size": NaN}',), (None,)], "c string")
     got = [tuple(r[0]) for r in rows.select(json_package_name(rows.c)).collect()]
-    assert got[0][0] and got[0][1] in ("a", "b") and got[1:] == [(False, None), (True, None), (False, None)]
+    assert got[0][0] and got[0][1] in ("a", "b") and got[1:] == [(False, None), (True, None), *[(False, None)] * 4]
 
 
 def test_download_fails_without_its_first_page(spark, tmp_path):
