@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters that end a URL mention in code: white space, quotes, backtick,
@@ -10,6 +13,11 @@ from pyspark.sql import functions as F
 URL_DELIMITER_CLASS = r"""\s"'`()\[\]{}<>,;|"""
 
 
+def same_keys(left: DataFrame, right: DataFrame, by: Sequence[str], left_key: str, right_key: str) -> Column:
+    """Join condition: equal keys, and equal values in the columns ``by``, which both sides have."""
+    return reduce(Column.__and__, (left[c] == right[c] for c in by), left[left_key] == right[right_key])
+
+
 def present(col: str | Column) -> Column:
     """True when the value is neither NULL nor the empty string (no trimming)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -4,14 +4,19 @@ the datasets and organizations that the JSON resources reach.
 Order matters: rows are validated first, then deduplicated, then filtered on
 format. An invalid duplicate therefore never wins, and a JSON row that loses
 the deduplication to a CSV row does not qualify its dataset.
+
+Where several catalogs share a table, ``by`` names the columns that tell them apart, and
+each is treated by itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from datatrail.functions.columns import mentions_json, present
+from datatrail.functions.columns import mentions_json, present, same_keys
 
 #: What decides which row of a resource id is kept, the greatest value first.
 _DEDUP_ORDER = ("name", "package_id", "url", "format")
@@ -25,7 +30,7 @@ def valid_resources(resources: DataFrame) -> DataFrame:
     return resources.where(present("id") & present("package_id") & present("url"))
 
 
-def dedup_resources(valid: DataFrame) -> DataFrame:
+def dedup_resources(valid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per resource id: the row with the greatest name.
 
     Names compare in binary (code point) order with NULL lowest. Rows tied on
@@ -36,8 +41,8 @@ def dedup_resources(valid: DataFrame) -> DataFrame:
     map-side.
     """
     first = [F.col(c).desc_nulls_last() for c in _DEDUP_ORDER]
-    rest = [F.col(c).asc_nulls_last() for c in valid.columns if c not in ("id", *_DEDUP_ORDER)]
-    order = Window.partitionBy("id").orderBy(*first, *rest)
+    rest = [F.col(c).asc_nulls_last() for c in valid.columns if c not in ("id", *by, *_DEDUP_ORDER)]
+    order = Window.partitionBy(*by, "id").orderBy(*first, *rest)
     return (valid.withColumn("_rank", F.row_number().over(order))
             .where(F.col("_rank") == 1)
             .drop("_rank"))
@@ -68,10 +73,10 @@ def json_package_ids(json_res: DataFrame) -> DataFrame:
     return json_res.select("package_id").distinct()
 
 
-def clean_datasets(datasets: DataFrame, json_res: DataFrame) -> DataFrame:
+def clean_datasets(datasets: DataFrame, json_res: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Raw datasets with at least one clean JSON resource; repeats kept."""
-    keys = json_res.select(F.col("package_id").alias("_pid"))
-    return datasets.join(keys, datasets["id"] == keys["_pid"], "left_semi")
+    keys = json_res.select(*(F.col(c).alias(c) for c in by), F.col("package_id").alias("_pid"))
+    return datasets.join(keys, same_keys(datasets, keys, by, "id", "_pid"), "left_semi")
 
 
 def owner_org_ids(clean_ds: DataFrame) -> DataFrame:
@@ -79,10 +84,10 @@ def owner_org_ids(clean_ds: DataFrame) -> DataFrame:
     return clean_ds.select("owner_org").distinct()
 
 
-def clean_organizations(organizations: DataFrame, clean_ds: DataFrame) -> DataFrame:
+def clean_organizations(organizations: DataFrame, clean_ds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Raw organizations owning at least one clean dataset; repeats kept."""
-    owners = clean_ds.select(F.col("owner_org").alias("_owner"))
-    return organizations.join(owners, organizations["id"] == owners["_owner"], "left_semi")
+    owners = clean_ds.select(*(F.col(c).alias(c) for c in by), F.col("owner_org").alias("_owner"))
+    return organizations.join(owners, same_keys(organizations, owners, by, "id", "_owner"), "left_semi")
 
 
 def orphan_resources(clean: DataFrame, datasets: DataFrame) -> DataFrame:

@@ -1,11 +1,17 @@
 """The final layer: resources with their dataset and organization, and the
-link from resources to the repositories whose code mentions their URL."""
+link from resources to the repositories whose code mentions their URL.
+
+``by`` names the columns that tell several catalogs of one table apart."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from datatrail.functions.columns import same_keys
+
 
 def resources_with_dataset(clean: DataFrame, final_ds: DataFrame) -> DataFrame:
     """Every clean resource with the id of its clean dataset, NULL when the
@@ -15,7 +21,7 @@ def resources_with_dataset(clean: DataFrame, final_ds: DataFrame) -> DataFrame:
 
 
 def resources_with_lineage(clean: DataFrame, final_ds: DataFrame,
-                           final_orgs: DataFrame) -> DataFrame:
+                           final_orgs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Clean resources with their dataset id and publishing organization id.
 
     Both joins keep every resource (left outer). Only the key columns of the
@@ -23,16 +29,18 @@ def resources_with_lineage(clean: DataFrame, final_ds: DataFrame,
     A resource whose dataset is not clean keeps its package_id with NULL
     lineage ids.
     """
-    ds = final_ds.select(F.col("id").alias("dataset_id"), F.col("owner_org").alias("_owner"))
-    orgs = final_orgs.select(F.col("id").alias("organization_id"))
-    with_ds = clean.join(ds, clean["package_id"] == ds["dataset_id"], "left")
-    return left_join_spread(with_ds, orgs, "_owner", "organization_id", "id").select(
-        *clean.columns, "dataset_id", "organization_id")
+    own = [F.col(c).alias(c) for c in by]
+    ds = final_ds.select(*own, F.col("id").alias("dataset_id"), F.col("owner_org").alias("_owner"))
+    orgs = final_orgs.select(*own, F.col("id").alias("organization_id"))
+    with_ds = clean.join(ds, same_keys(clean, ds, by, "package_id", "dataset_id"), "left").select(
+        *(clean[c] for c in clean.columns), "dataset_id", "_owner")
+    return left_join_spread(with_ds, orgs, "_owner", "organization_id", "id", by)
 
 
 def left_join_spread(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                     spread_by: str) -> DataFrame:
-    """Left outer equi-join that spreads the rows whose key is NULL.
+                     spread_by: str, by: Sequence[str] = ()) -> DataFrame:
+    """Left outer equi-join that spreads the rows whose key is NULL. The result has the
+    columns of ``left`` without its key, and the right key.
 
     A NULL key matches nothing, yet a sort-merge join would hash every such row
     into one partition; when most rows have no key (resources without a clean
@@ -40,10 +48,9 @@ def left_join_spread(left: DataFrame, right: DataFrame, left_key: str, right_key
     made of ``spread_by`` deals these rows out; it is 0 for all others.
     """
     deal = F.when(F.col(left_key).isNull(), F.xxhash64(spread_by)).otherwise(F.lit(0).cast("bigint"))
-    right = right.withColumn("_right_deal", F.lit(0).cast("bigint"))
-    joined = left.withColumn("_deal", deal).join(
-        right, (F.col(left_key) == F.col(right_key)) & (F.col("_deal") == F.col("_right_deal")), "left")
-    return joined.drop("_deal", "_right_deal")
+    left, right = left.withColumn("_deal", deal), right.withColumn("_right_deal", F.lit(0).cast("bigint"))
+    joined = left.join(right, same_keys(left, right, by, left_key, right_key) & (left["_deal"] == right["_right_deal"]), "left")
+    return joined.select(*(left[c] for c in left.columns if c not in (left_key, "_deal")), right[right_key])
 
 
 def resource_repository_mappings(lineage: DataFrame, hits: DataFrame,
@@ -87,7 +94,7 @@ def expand_counts(df: DataFrame, count_col: str, chunk_rows: int) -> DataFrame:
     return chunks.select(*cols, F.explode(F.sequence(F.col("_from"), upto)).alias("_i")).drop("_i")
 
 
-def distinct_usage(lineage: DataFrame, hits: DataFrame) -> DataFrame:
+def distinct_usage(lineage: DataFrame, hits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct rows of the mapping, with the resource URL.
 
     Each side is reduced to its distinct keys before the join, so a URL that
@@ -95,7 +102,7 @@ def distinct_usage(lineage: DataFrame, hits: DataFrame) -> DataFrame:
     instead of once per hit, and repeated dataset rows collapse. Consumers that
     count distinct values get the same answers as over the full mapping.
     """
-    res = lineage.select(F.col("id").alias("resource_id"), "url", "dataset_id",
+    res = lineage.select(*by, F.col("id").alias("resource_id"), "url", "dataset_id",
                          "organization_id").distinct()
     h = (hits.select(F.col("resource_url").alias("url"), "repository")
          .where(F.col("url").isNotNull()).distinct())

@@ -3,6 +3,7 @@ empty result means the test passes."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -26,22 +27,24 @@ def check_not_null(df: DataFrame, column: str = "id") -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
-def test_summary(models: dict[str, DataFrame], column: str = "id") -> DataFrame:
+def test_summary(models: dict[str, DataFrame], column: str = "id", by: Sequence[str] = ()) -> DataFrame:
     """Run the unique and not-null tests on each model.
 
     Returns one row per (model, test) with the number of failures and a
     pass/fail status. Each model is scanned once: a grouped count by value
-    feeds both tests, with partial aggregation before the shuffle.
+    feeds both tests, with partial aggregation before the shuffle. With ``by``, the
+    rows of each value of these columns are tested and reported by themselves.
     """
     parts = []
     for model, df in models.items():
-        per_value = (df.select(F.col(column).alias("v"))
-                     .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
-        totals = per_value.agg(
+        per_value = (df.select(*by, F.col(column).alias("v"))
+                     .groupBy(*by, "v").agg(F.count(F.lit(1)).alias("n")))
+        totals = per_value.groupBy(*by).agg(
             F.count(F.when(F.col("v").isNotNull() & (F.col("n") > 1), True)).alias("unique"),
             F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("not_null"),
         )
         parts.append(totals.select(
+            *by,
             F.lit(model).alias("model"),
             F.inline(F.array(
                 F.struct(F.lit("unique").alias("test"), F.col("unique").cast("bigint").alias("failures")),
@@ -49,5 +52,5 @@ def test_summary(models: dict[str, DataFrame], column: str = "id") -> DataFrame:
             ))))
     out = reduce(DataFrame.unionByName, parts)
     return out.select(
-        "model", "test", F.lit(column).alias("column_name"), "failures",
+        *by, "model", "test", F.lit(column).alias("column_name"), "failures",
         F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"))

@@ -239,3 +239,21 @@ def repository_dataset_lifetime(resources: DataFrame, hits: DataFrame) -> DataFr
             .select("repository", "dataset_id", F.col("_first.batch_id").alias("first_batch"),
                     F.col("_last.batch_id").alias("last_batch"), F.col("_first._from").alias("first_seen"),
                     F.col("_last._to").alias("last_seen"), "batches"))
+
+
+def usage_by_tag(tags: DataFrame, clean_datasets: DataFrame, mappings: DataFrame, by: list[str]) -> DataFrame:
+    """Per catalog and tag, the clean datasets that carry it, how many of them are used, and
+    the repositories using them. ``by`` names the columns that tell catalogs apart. Tags
+    compare without case and outer white space.
+
+    Datasets are counted by themselves first, so a popular tag moves one row per dataset
+    and one per repository that uses any of its datasets.
+    """
+    tag = F.lower(F.regexp_replace("name", r"^\s+|\s+$", ""))
+    carried = tags.select(*by, F.col("package_id").alias("dataset_id"), tag.alias("tag")).where(F.col("tag") != "").distinct()
+    carried = carried.join(clean_datasets.select(*by, F.col("id").alias("dataset_id")).distinct(), [*by, "dataset_id"])
+    used = mappings.select(*by, "dataset_id", "repository").where("dataset_id is not null").distinct()
+    datasets = (carried.join(used.select(*by, "dataset_id", F.lit(1).alias("_used")).distinct(), [*by, "dataset_id"], "left")
+                .groupBy(*by, "tag").agg(F.count(F.lit(1)).alias("datasets"), F.count("_used").alias("used_datasets")))
+    repositories = carried.join(used, [*by, "dataset_id"]).groupBy(*by, "tag").agg(F.count_distinct("repository").alias("repositories"))
+    return datasets.join(repositories, [*by, "tag"], "left").withColumn("repositories", F.coalesce("repositories", F.lit(0).cast("long")))

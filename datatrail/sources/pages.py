@@ -134,30 +134,31 @@ def shred_resources(pkgs: DataFrame, *extra: str) -> DataFrame:
     return res.select(*[F.col(f"r.{c}").alias(c) for c in RESOURCE_COLUMNS], *extra)
 
 
-def shred_organizations(pkgs: DataFrame) -> DataFrame:
-    """One row per distinct organization id found in the packages.
+def shred_organizations(pkgs: DataFrame, *by: str) -> DataFrame:
+    """One row per distinct organization id found in the packages, or in those of each
+    value of the columns ``by``.
 
     When occurrences of an id differ, the greatest by the remaining columns is
     kept; ``max(struct)`` combines map-side, so a hot organization is never
     gathered into one task.
     """
-    orgs = pkgs.select(F.col("pkg.organization").alias("o")).where(
+    orgs = pkgs.select(*by, F.col("pkg.organization").alias("o")).where(
         F.col("o").isNotNull() & F.col("o.id").isNotNull())
     rest = [c for c in ORGANIZATION_COLUMNS if c != "id"]
-    best = (orgs.groupBy(F.col("o.id").alias("id"))
+    best = (orgs.groupBy(*by, F.col("o.id").alias("id"))
             .agg(F.max(F.struct(*[F.col(f"o.{c}").alias(c) for c in rest])).alias("_o")))
     return best.select(*[F.col("id") if c == "id" else F.col(f"_o.{c}").alias(c)
-                         for c in ORGANIZATION_COLUMNS])
+                         for c in ORGANIZATION_COLUMNS], *by)
 
 
-def _shred_child(pkgs: DataFrame, array: str, members: list[str]) -> DataFrame:
-    child = pkgs.select(F.col("pkg.id").alias("package_id"), F.explode(f"pkg.{array}").alias("e"))
-    return child.select("package_id", *[F.col(f"e.{m}").alias(m) for m in members])
+def _shred_child(pkgs: DataFrame, array: str, members: list[str], *extra: str) -> DataFrame:
+    child = pkgs.select(F.col("pkg.id").alias("package_id"), F.explode(f"pkg.{array}").alias("e"), *extra)
+    return child.select("package_id", *[F.col(f"e.{m}").alias(m) for m in members], *extra)
 
 
-def shred_tags(pkgs: DataFrame) -> DataFrame:
+def shred_tags(pkgs: DataFrame, *extra: str) -> DataFrame:
     """Dataset-to-tag rows; package_id is the parent package's id."""
-    return _shred_child(pkgs, "tags", ["id", "name", "display_name", "state"])
+    return _shred_child(pkgs, "tags", ["id", "name", "display_name", "state"], *extra)
 
 
 def shred_groups(pkgs: DataFrame) -> DataFrame:
