@@ -16,12 +16,14 @@ both sides. This is exact for every URL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from datatrail.functions.columns import URL_DELIMITER_CLASS
 
 _D = URL_DELIMITER_CLASS
+#: An address in a line: from http:// or https:// at its start or after a delimiter to the next.
+ADDRESS = f"(?<![^{_D}])(https?://[^{_D}]*)"
 
 
 def searchable_urls(urls: DataFrame, column: str = "url") -> DataFrame:
@@ -56,11 +58,10 @@ def url_line_matches(code_files: DataFrame, urls: DataFrame) -> DataFrame:
     the matches afterwards. Lines are told apart by file, number and a digest, since file
     rows may repeat.
     """
-    token = f"(?<![^{_D}])(https?://[^{_D}]*)"
     lines = code_lines(code_files).withColumn("_digest", F.md5("line"))
     place = ["file_id", "line_number", "_digest"]
     tokens = lines.select(*place, F.explode(F.array_distinct(
-        F.regexp_extract_all("line", F.lit(token), 1))).alias("_key"))
+        F.regexp_extract_all("line", F.lit(ADDRESS), 1))).alias("_key"))
     mentions = (tokens.join(urls, "_key").select(*[F.col(c).alias(f"_m_{c}") for c in place], "resource_url", "_simple")
                 .distinct())
     same_line = [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in place]
@@ -80,3 +81,31 @@ def _key_of(text):
 def file_hits(line_matches: DataFrame) -> DataFrame:
     """File-level hits: distinct (resource_url, repository, path)."""
     return line_matches.select("resource_url", "repository", "path").distinct()
+
+
+def extended_url_references(code_files: DataFrame, urls: DataFrame) -> DataFrame:
+    """Addresses in code that go on below a catalog URL: distinct (repository, path, address)
+    with the longest URL that the address extends.
+
+    ``urls`` comes from ``searchable_urls``. An address extends a URL that it begins with if
+    the URL ends in '/' or the rest begins with '/', '?' or '#'. Only the beginnings of an
+    address that end there are looked up, by length and hash, and each distinct address
+    once, so no address is compared with URLs that it does not contain. An address that is
+    a catalog URL itself is left out.
+    """
+    mentions = code_lines(code_files).select(
+        "repository", "path", F.explode(F.regexp_extract_all("line", F.lit(ADDRESS), 1)).alias("address")).distinct()
+
+    def ends(char: Column, at: Column) -> Column:
+        """Lengths of the beginnings that end at this character."""
+        return F.when(char == "/", F.array(at, at + 1)).when(char.isin("?", "#"), F.array(at))
+
+    length = F.length("address")
+    cuts = F.array_distinct(F.flatten(F.array_compact(F.transform(F.split("address", ""), ends))))
+    known = urls.where("_simple").select(F.col("resource_url").alias("url"), F.length("resource_url").alias("n"), F.xxhash64("resource_url").alias("hash"))
+    begun = (mentions.select("address").distinct()
+             .select("address", F.explode(F.array_append(F.filter(cuts, lambda n: n < length), length)).alias("n"))
+             .withColumn("hash", F.xxhash64(F.substring("address", F.lit(1), F.col("n")))))
+    longest = (begun.join(known, ["n", "hash"]).where(F.startswith("address", "url"))
+               .groupBy("address").agg(F.max(F.struct("n", "url")).alias("_best")).where(F.col("_best.n") < length))
+    return mentions.join(longest, "address").select("repository", "path", "address", F.col("_best.url").alias("resource_url"))

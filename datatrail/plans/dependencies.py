@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from datatrail.operators import dependencies as D
-from datatrail.operators import graph, upsert
+from datatrail.operators import cycles, graph, upsert
 from datatrail.session import checkpoint_dir, work_dir
 from datatrail.sources.tables import Tables
 
@@ -90,10 +90,11 @@ def transitive_dependents(spark: SparkSession, base_dir: str) -> DataFrame:
                                        work_dir(spark, "closure"))
 
 
-def reverse_dependency_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+def reverse_dependency_resolution(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Resolve every using repository to its package and registry counts;
-    store the result and the manifests that failed to parse."""
-    root = work_dir(spark, "reverse-deps")
+    store the result and the manifests that failed to parse, under ``root`` or in a new
+    folder of the session."""
+    root = root or work_dir(spark, "reverse-deps")
     flow = DependencyFlow(spark, base_dir)
     D.manifest_parse_failures(flow.parsed).write.mode("overwrite").parquet(
         f"{root}/manifest_parse_failures")
@@ -101,6 +102,11 @@ def reverse_dependency_resolution(spark: SparkSession, base_dir: str) -> DataFra
     return spark.read.parquet(f"{root}/repository_packages")
 
 
+def dependency_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which registry packages depend on each other in a circle."""
+    return cycles.dependency_cycles(Tables(spark, base_dir).registry_dependencies, work_dir(spark, "cycles"))
+
+
 def approx_transitive_dependents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated transitive dependents per registry package, for registries
     too large for the exact closure."""

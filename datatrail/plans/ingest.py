@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from datatrail.operators import recrawls, upsert
+from datatrail.operators import history, recrawls, upsert
 from datatrail.schemas import DATASET_SCHEMA, ORGANIZATION_COLUMNS, ORGANIZATION_SCHEMA, PACKAGE_SCHEMA
 from datatrail.session import work_dir
 from datatrail.sources import pages as P
@@ -106,6 +106,14 @@ def moved_url_references(spark: SparkSession, base_dir: str) -> DataFrame:
                                          read_table(spark, base_dir, "search_hits"))
 
 
+def usage_as_listed(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Code-search hits with the resource as its portal listed it at the time. The history of
+    all resources is stored under ``root``, or in a new folder of the session."""
+    pkgs = P.packages(read_table(spark, base_dir, "portal_recrawls"), _members("resources"))
+    stored = storage.materialize_table(history.resource_history(pkgs), root or work_dir(spark, "history"), "resource_history")
+    return history.usage_as_listed(stored, read_table(spark, base_dir, "search_hits"))
+
+
 LAYER_TABLES = ("datasets", "resources", "organizations", "tags", "groups", "extras",
                 "relationships", "quarantine")
 

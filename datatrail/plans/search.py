@@ -35,10 +35,17 @@ def url_search_json(spark: SparkSession, base_dir: str) -> DataFrame:
     return code_search.file_hits(_line_matches(spark, base_dir, json_only=True))
 
 
-def code_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def extended_url_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code that calls an address below a catalog URL, such as one series of a listed API."""
+    f = CatalogFlow(spark, base_dir)
+    return code_search.extended_url_references(f.tables.code_files, code_search.searchable_urls(f.resource_keys, "url"))
+
+
+def code_search_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Search the code table for clean resource URLs; store the matched lines
-    and the file-level search results, and return the results."""
-    root = work_dir(spark, "code-search")
+    and the file-level search results, and return the results. The tables stand under
+    ``root``, where a later search replaces them; without one, in a new folder of the session."""
+    root = root or work_dir(spark, "code-search")
     lines = _line_matches(spark, base_dir, json_only=False)
     lines.write.mode("overwrite").parquet(f"{root}/line_matches")
     stored = spark.read.parquet(f"{root}/line_matches")

@@ -37,6 +37,18 @@ def materialize_table(df: DataFrame, layer_root: str, name: str,
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def stored_step(df: DataFrame, folder: str) -> DataFrame:
+    """One round's result of an iterative job, written under ``folder`` and read back.
+
+    Like a checkpoint this cuts the plan. Besides, Spark then knows the table's real size;
+    a checkpoint passes on an estimate, which grows without bound when rounds join their
+    results with each other.
+    """
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def layer_table_scan(spark: SparkSession, layer_root: str, name: str,
                      fmt: str = "parquet") -> DataFrame:
     """Read table ``name`` of this or another layer."""
