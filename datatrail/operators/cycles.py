@@ -39,11 +39,16 @@ def strong_components(edges: DataFrame, work: str) -> DataFrame:
     """(node, component) with one value for the nodes of (src, dst) that lead to each other.
     Nodes that are found to be alone early have no row. Each round is kept under ``work``."""
     edges = stored_step(edges.where(F.col("src") != F.col("dst")).distinct(), work)
-    done = None
+    done, left = None, edges.count()
     for turn in count():
-        inner = edges.join(edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
-        edges = stored_step(inner.join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").select("src", "dst"), work)
-        if edges.isEmpty():
+        while left:  # as long as a tenth of the edges goes each time
+            before = left
+            inner = edges.join(edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+            edges = stored_step(inner.join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").select("src", "dst"), work)
+            left = edges.count()
+            if left > 0.9 * before:
+                break
+        if not left:
             return done if done is not None else edges.select(F.col("src").alias("node"), F.col("src").alias("component"))
         nodes = stored_step(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
                             .withColumn("rank", F.xxhash64("node", F.lit(turn))), work)
@@ -57,7 +62,8 @@ def strong_components(edges: DataFrame, work: str) -> DataFrame:
         done = found if done is None else done.unionByName(found)
         for end in ("src", "dst"):
             within = within.join(found.select(F.col("node").alias(end)), end, "left_anti")
-        edges = within.select("src", "dst")
+        edges = stored_step(within.select("src", "dst"), work)
+        left = edges.count()
 
 
 def dependency_cycles(dependencies: DataFrame, work: str) -> DataFrame:
