@@ -78,6 +78,19 @@ def _key_of(text):
     return F.regexp_extract(text, f"^[^{_D}]*", 0)
 
 
+def url_file_hits(code_files: DataFrame, urls: DataFrame) -> DataFrame:
+    """File-level hits of the URLs of ``searchable_urls``: those of ``url_line_matches``
+    without its lines.
+
+    A URL without delimiters is mentioned where it equals an address, so the text is
+    needed no further; only the few other URLs are looked up line by line.
+    """
+    addresses = code_files.where(F.col("content").contains("://")).select(
+        "repository", "path", F.explode(F.array_distinct(F.regexp_extract_all("content", F.lit(ADDRESS), 1))).alias("resource_url"))
+    plain = addresses.join(urls.where("_simple").select("resource_url"), "resource_url")
+    return file_hits(plain.unionByName(file_hits(url_line_matches(code_files, urls.where("not _simple")))))
+
+
 def file_hits(line_matches: DataFrame) -> DataFrame:
     """File-level hits: distinct (resource_url, repository, path)."""
     return line_matches.select("resource_url", "repository", "path").distinct()

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from datatrail.operators import dependencies as D
-from datatrail.operators import cycles, graph, upsert
+from datatrail.operators import cycles, graph, publish, upsert
 from datatrail.session import checkpoint_dir, work_dir
+from datatrail.sources.storage import materialize_table
 from datatrail.sources.tables import Tables
 
 
@@ -124,3 +125,14 @@ def downstream_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     sketches = graph.dependent_sketches(flow.t.registry_dependencies)
     return D.downstream_reach(CatalogFlow(spark, base_dir).usage, flow.packages,
                               flow.t.registry_packages, sketches)
+
+
+def graph_delivery(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the graph of open data in software as tables ``edges`` and ``nodes`` under
+    ``root``, or in a new folder of the session, and return the nodes."""
+    from datatrail.plans.usage import usage_graph
+
+    root = root or work_dir(spark, "graph")
+    flow = DependencyFlow(spark, base_dir)
+    edges = publish.graph_edges(usage_graph(spark, base_dir), flow.packages, flow.t.registry_dependencies, work_dir(spark, "graph-steps"))
+    return materialize_table(publish.graph_nodes(materialize_table(edges, root, "edges")), root, "nodes")

@@ -13,26 +13,26 @@ from datatrail.sources import search, storage
 from datatrail.sources.tables import read_table
 
 
-def _line_matches(spark: SparkSession, base_dir: str, json_only: bool) -> DataFrame:
+def _line_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     f = CatalogFlow(spark, base_dir)
-    source = f.json_keys if json_only else f.resource_keys
-    urls = code_search.searchable_urls(source, "url")
-    return code_search.url_line_matches(f.tables.code_files, urls)
+    return code_search.url_line_matches(f.tables.code_files, code_search.searchable_urls(f.resource_keys, "url"))
 
 
 def url_line_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every code line mentioning the URL of a clean resource."""
-    return _line_matches(spark, base_dir, json_only=False)
+    return _line_matches(spark, base_dir)
 
 
 def url_search_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """File-level hits for the URLs of clean resources of every format."""
-    return code_search.file_hits(_line_matches(spark, base_dir, json_only=False))
+    f = CatalogFlow(spark, base_dir)
+    return code_search.url_file_hits(f.tables.code_files, code_search.searchable_urls(f.resource_keys, "url"))
 
 
 def url_search_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """File-level hits for the URLs of JSON resources."""
-    return code_search.file_hits(_line_matches(spark, base_dir, json_only=True))
+    f = CatalogFlow(spark, base_dir)
+    return code_search.url_file_hits(f.tables.code_files, code_search.searchable_urls(f.json_keys, "url"))
 
 
 def extended_url_references(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def code_search_job(spark: SparkSession, base_dir: str, root: str | None = None)
     and the file-level search results, and return the results. The tables stand under
     ``root``, where a later search replaces them; without one, in a new folder of the session."""
     root = root or work_dir(spark, "code-search")
-    lines = _line_matches(spark, base_dir, json_only=False)
+    lines = _line_matches(spark, base_dir)
     lines.write.mode("overwrite").parquet(f"{root}/line_matches")
     stored = spark.read.parquet(f"{root}/line_matches")
     code_search.file_hits(stored).write.mode("overwrite").parquet(f"{root}/search_results")
