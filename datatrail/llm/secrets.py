@@ -27,6 +27,7 @@ PATTERNS = {
     "key": (r"[A-Za-z0-9+/_=-]{20,}", 0, 20),
 }
 BASE_KINDS = ["assign", "access", "hex"]
+BLOCK = 500
 
 
 def pattern_spans(text: Column, kind: str) -> Column:
@@ -38,11 +39,12 @@ def pattern_spans(text: Column, kind: str) -> Column:
                          F.regexp_extract_all(text, regex, F.lit(group)).alias("value"),
                          F.transform(F.split(text, pattern, -1), F.length).alias("gap"))
     empty = F.array().cast("array<struct<start: int, rank: int, kind: string, end: int, hash: bigint>>")
+    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
 
     def step(state: Column, item: Column) -> Column:
-        start = state["at"] + item["gap"]
-        end = start + F.coalesce(F.length(item["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(list(PATTERNS).index(kind)).alias("rank"), F.lit(kind).alias("kind"),
+        begin = state["at"] + item["gap"]
+        end = begin + F.coalesce(F.length(item["match"]), F.lit(0))
+        span = F.struct(begin.alias("start"), F.lit(list(PATTERNS).index(kind)).alias("rank"), F.lit(kind).alias("kind"),
                         end.alias("end"), F.xxhash64(item["value"]).alias("hash"))
         keep = F.coalesce(F.length(item["value"]) >= least, F.lit(False))
         if kind == "key":
@@ -50,8 +52,18 @@ def pattern_spans(text: Column, kind: str) -> Column:
         return F.struct(end.alias("at"), F.when(keep, F.concat(state["spans"], F.array(span)))
                         .otherwise(state["spans"]).alias("spans"))
 
+    def next_block(blocks: Column, items: Column) -> Column:
+        """Appending copies an array, so spans are gathered in blocks of ``BLOCK`` matches."""
+        before = F.struct(F.element_at(blocks, -1)["at"].alias("at"), empty.alias("spans"))
+        return F.concat(blocks, F.array(F.aggregate(items, before, step)))
+
+    def blocks_of(items: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(items), F.lit(BLOCK)), lambda at: F.slice(items, at, BLOCK))
+
+    # Within an array of one, the matches have a name and are searched for only once.
+    pieces = F.get(F.transform(F.array(found), blocks_of), 0)
     return F.when(text.rlike(pattern), F.aggregate(
-        found, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda state: state["spans"])).otherwise(empty)
+        pieces, F.array(start), next_block, lambda blocks: F.flatten(F.transform(blocks, lambda b: b["spans"])))).otherwise(empty)
 
 
 def _listed(spans: Column) -> Column:
