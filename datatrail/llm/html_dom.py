@@ -20,6 +20,17 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""(?:class|id|role|x-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
+#: Stands for the names of a block element that readers do not see.
+NOT_SHOWN = "\0"
+_HIDES = re.compile(r"""style\s*=\s*["'][^"']*display\s*:\s*none|^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?=[\s=/]|$)""", re.I)
+
+
+def _names_of(attributes: str) -> str:
+    if ("hidden" in attributes or "none" in attributes) and _HIDES.search(attributes):
+        return NOT_SHOWN
+    return " ".join(map("".join, _NAMES.findall(attributes))) if "=" in attributes else ""
+
+
 def _hidden_parts(tokens: list[re.Match]) -> dict[int, int]:
     """The closing tag of each hidden element by its opening tag, both as numbers of
     tokens. Unclosed elements and self-closed svg have no content and are left out."""
@@ -38,7 +49,7 @@ def _hidden_parts(tokens: list[re.Match]) -> dict[int, int]:
 
 def read_page(html: str) -> tuple[list[tuple[int, str, str]], list[tuple[int, str, int]]]:
     """(elements, blocks). An element is (parent, tag, names), where names are its
-    class, id and role, in page order with the page itself first; a block is
+    class, id and role (``NOT_SHOWN`` for a hidden one), in page order with the page itself first; a block is
     (element, text, characters of it that are links). A tag that is cut off at the end
     of the page is left out. An open paragraph ends where another block begins."""
     elements, blocks = [(-1, "page", "")], []
@@ -88,7 +99,7 @@ def read_page(html: str) -> tuple[list[tuple[int, str, str]], list[tuple[int, st
         last = elements[open_at[-1]][1]
         if last == "p" or last == tag == "li":
             open_at.pop()
-        elements.append((open_at[-1], tag, " ".join(map("".join, _NAMES.findall(rest))) if "=" in rest else ""))
+        elements.append((open_at[-1], tag, _names_of(rest)))
         if tag not in VOID:
             open_at.append(len(elements) - 1)
     if at < len(html):

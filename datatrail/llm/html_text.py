@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from datatrail.llm.boosted_trees import BINS, BoostedTrees, fit_boosted_trees
-from datatrail.llm.html_dom import read_page
+from datatrail.llm.html_dom import NOT_SHOWN, read_page
 
 TAGS = ("article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr td th blockquote pre figure figcaption "
         "nav header footer aside form dialog menu body").split()
@@ -37,13 +36,13 @@ OTHER_PARTS = {  # name: what it holds
     "sidebar aside related widget recommended popular more-stories": "mixed",
     "ad ads advert advertisement sponsored promo promotion": "text",
     "cookie notice consent alert gdpr popup modal cookie-banner": "text",
-    "comments comment comment-list discussion replies responses": "text",
+    "comments comment comment-list discussion replies responses reviews review": "text",
     "newsletter subscribe login search signup share social": "form",
 }
 OTHER_TAGS = {"links": ["nav", "nav", "nav", "ul", "div", "menu"], "short": ["header", "footer", "footer", "div"], "mixed": ["aside", "div", "section"],
               "text": ["div", "section", "aside"], "form": ["form", "div"]}
 FILLER = "The page had no text of its own, so this sentence stands in for a paragraph."
-_NAME = re.compile(r"[a-z]+")
+_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 def compose_page(lines: list[str], rng: np.random.Generator) -> str:
@@ -86,14 +85,14 @@ def compose_page(lines: list[str], rng: np.random.Generator) -> str:
         if rng.random() < 0.06:
             body.append(other())
     tag = pick(["article", "article", "main", "div", "div", "section"])
-    name = f' class="{pick(ARTICLE_NAMES)}"' if tag in ("div", "section") or rng.random() < 0.4 else ""
+    name = f' class="{pick(ARTICLE_NAMES)}"' if rng.random() < 0.45 else ""  # many pages use no name that says anything
     article = "".join(body)
-    if rng.random() < 0.85:
+    if rng.random() < 0.7:
         article = f"<{tag}{name}>{article}</{tag}>"
     parts = [other() for _ in range(rng.integers(0, 4))] + [article] + [other() for _ in range(rng.integers(0, 4))]
     page = "".join(parts)
     for _ in range(rng.integers(0, 3)):
-        page = f'<div class="{pick(WRAPPER_NAMES)}">{page}</div>'
+        page = pick([f'<div class="{pick(WRAPPER_NAMES)}">{page}</div>'] * 4 + [f"<div>{page}</div>"] * 3 + [f"<form>{page}</form>"])
     return page if rng.random() < 0.3 else f'<html><body x-main="1">{page}</body></html>'
 
 
@@ -103,6 +102,13 @@ def name_columns() -> dict[str, int]:
     return {name: k for k, name in enumerate(dict.fromkeys([*("<" + t for t in TAGS), *names]))}
 
 
+def _marks(columns: dict[str, int]) -> tuple[list[int], list[int]]:
+    """The columns that speak for an article, and those that speak for another part."""
+    article = set(_NAME.findall(" ".join(ARTICLE_NAMES))) | {"<article", "<main"}
+    other = set(_NAME.findall(" ".join(OTHER_PARTS))) | {f"<{tag}" for tag in ("nav", "header", "footer", "aside", "menu", "dialog")}
+    return [columns[name] for name in sorted(article - other)], [columns[name] for name in sorted(other - article)]
+
+
 def _level(value: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(1 + value), BINS - 1).astype(np.uint8)
 
@@ -124,8 +130,8 @@ def element_features(pages: list, columns: dict[str, int]) -> tuple[np.ndarray,
             if k is not None:
                 own[i, k] = True
             if names:
-                for name in _NAME.findall(names.lower()):
-                    k = columns.get(name)
+                for name in _NAME.findall(names):
+                    k = columns.get(name.lower())
                     if k is not None:
                         own[i, k] = True
             i += 1
@@ -146,10 +152,14 @@ def element_features(pages: list, columns: dict[str, int]) -> tuple[np.ndarray,
             np.add.at(total, parent[level], total[level])
     child = np.flatnonzero(parent != np.arange(n))
     siblings = np.bincount(parent[child], minlength=n)[parent]
+    # One count for each side: a name is rare, and few trees would meet it by itself.
+    article, other = (np.minimum((own | inherited)[:, of].sum(1), BINS - 1).astype(np.uint8) for of in _marks(columns))
     numbers = np.stack([
+        article, other,
         _level(text), _level(all_text), _level(4 * all_text / inside), (all_links / np.maximum(all_text, 1) * (BINS - 1)).clip(0, BINS - 1).astype(np.uint8),
         np.minimum(depth, BINS - 1).astype(np.uint8), _level(siblings), _level(all_text[parent] / np.maximum(siblings, 1)),
-        (all_text / np.maximum(all_text[parent], 1) * (BINS - 1)).clip(0, BINS - 1).astype(np.uint8)], 1)
+        (all_text / np.maximum(all_text[parent], 1) * (BINS - 1)).clip(0, BINS - 1).astype(np.uint8),
+        (all_text / np.maximum(np.repeat(all_text[roots], sizes), 1) * (BINS - 1)).clip(0, BINS - 1).astype(np.uint8)], 1)
     return np.concatenate([own, inherited, numbers], 1).astype(np.uint8), parent, depth
 
 
@@ -200,7 +210,9 @@ def extract_text(pages: DataFrame, model: BoostedTrees, html_col: str = "html")
                 rows = batch.slice(start, 200)
                 read = [read_page(html.as_py() or "") for html in rows.column(1)]
                 features, parent, depth = element_features(read, columns)
-                kept, at, texts = decode(model.log_odds(features), parent, depth), 0, []
+                log_odds = model.log_odds(features)
+                log_odds[[names == NOT_SHOWN for elements, _ in read for _, _, names in elements]] = -1e6
+                kept, at, texts = decode(log_odds, parent, depth), 0, []
                 for elements, blocks in read:
                     texts.append("\n".join(text for element, text, _ in blocks if kept[at + element]))
                     at += len(elements)
