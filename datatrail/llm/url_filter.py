@@ -7,9 +7,9 @@ keys; level 1 encodes the other keys of the corpus that level 0 lets through by
 level 2 the listed keys that level 1 lets through, and so on until a level makes no
 mistake. The key universe is complete, so no mistake is left.
 
-A filter takes ``BITS_PER_KEY`` bits for each listed key that occurs in the corpus. The
-cascade is sent to every task for up to ``most_listed`` such keys (10 MB at the
-default); beyond that the same question is answered by a join.
+A filter takes ``BITS_PER_KEY`` bits for each listed key that occurs in the corpus. A
+cascade covers about ``most_listed`` such keys, little more than a megabyte at the default.
+Longer lists are dealt to several cascades by hash, and the urls pass them one by one.
 """
 
 from __future__ import annotations
@@ -119,7 +119,7 @@ def in_cascade(key: Column, levels: list[np.ndarray]) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], listed: DataFrame,
-               id_col: str = "page_id", url_col: str = "url", most_listed: int = 8_000_000) -> DataFrame:
+               id_col: str = "page_id", url_col: str = "url", most_listed: int = 1_000_000) -> DataFrame:
     """(id_col, host, path, rule, verdict) for every row of ``pages``.
 
     ``listed`` holds blocked hosts in its first column; each covers its subdomains. A
@@ -133,13 +133,19 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], listed: Data
     universe = pages.select("host").distinct().select(F.explode(host_keys(F.col("host"))).alias("key")).distinct()
     keys = universe.join(blocked.withColumn("listed", F.lit(True)), "key", "left").fillna(False, ["listed"]).checkpoint()
 
-    if keys.where("listed").count() <= most_listed:
-        levels = build_cascade(keys)
-        pages = pages.withColumn("unwanted", F.exists(host_keys(F.col("host")), lambda key: in_cascade(key, levels)))
-    else:
-        hosts = (pages.select("host").distinct().select("host", F.explode(host_keys(F.col("host"))).alias("key"))
-                 .join(keys.where("listed"), "key", "left_semi").select("host").distinct().withColumn("unwanted", F.lit(True)))
-        pages = pages.join(hosts, "host", "left").fillna(False, ["unwanted"])
+    # Keys are dealt to parts by hash, and each part has a cascade of bounded size.
+    parts = 1 + keys.where("listed").count() // max(1, most_listed)
+
+    def part_of(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key, F.lit("part")), F.lit(parts))
+
+    pages = pages.withColumn("unwanted", F.lit(False))
+    for part in range(parts):
+        levels = build_cascade(keys.where(part_of(F.col("key")) == part))
+        own = F.filter(host_keys(F.col("host")), lambda key: part_of(key) == part) if parts > 1 else host_keys(F.col("host"))
+        pages = pages.withColumn("unwanted", F.col("unwanted") | F.exists(own, lambda key: in_cascade(key, levels)))
+        if parts > 1:
+            pages = pages.checkpoint()
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     return pages.select(id_col, "host", "path", rule.getField("rule").alias("rule"), F.coalesce(
         rule.getField("verdict"), F.when(F.col("unwanted"), "block").otherwise("allow")).alias("verdict"))
