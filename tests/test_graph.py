@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import combinations
 
 from datatrail.operators import graph
 from datatrail.operators.pairs import pairs_within_groups
@@ -116,3 +117,27 @@ def test_sketched_transitive_counts_track_exact_ones(spark, scratch):
     for key, est in approx.items():
         # A package on a cycle also counts itself.
         assert abs(est - exact[key]) <= 0.05 * exact[key] + 1
+
+
+def dependency_rows(spark, edges):
+    return spark.createDataFrame([("npm", a, b, None) for a, b in edges],
+                                 "ecosystem string, dependent string, dependency string, constraint string")
+
+
+def plan_after_run(df, capsys) -> str:
+    df.collect()
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+
+def test_co_usage_counts_pairs_where_they_are_made(spark, capsys):
+    rnd = random.Random(5)
+    used = {f"r{r}": {f"d{rnd.randrange(60):02d}" for _ in range(rnd.choice([1, 5, 40]))} for r in range(30)}
+    rows = [(r, d) for r, ds in used.items() for d in ds] + [("r0", None), (None, "d00")]
+    df = graph.dataset_co_usage(spark.createDataFrame(rows + rows[:50], "repository string, dataset_id string"), cell_pairs=300)
+    want = Counter(pair for ds in used.values() for pair in combinations(sorted(ds), 2))
+    assert {(r.dataset_a, r.dataset_b): r.repositories for r in df.collect()} == want
+    assert df.count() == len(want)
+    after_join = plan_after_run(df, capsys).split("SortMergeJoin")[0]
+    assert "HashAggregate" in after_join and "Exchange" not in after_join
