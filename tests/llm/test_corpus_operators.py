@@ -212,6 +212,13 @@ def test_likely_word_pairs_score_above_unlikely_ones(spark):
     assert np.mean([score[i] for i in range(3000, 3050)]) > np.mean([score[i] for i in range(3050, 3100)]) + 10
 
 
+def test_training_goes_as_often_over_few_texts_as_over_many(spark, monkeypatch):
+    rounds, train = [], lm_score.train_model
+    monkeypatch.setattr(lm_score, "train_model", lambda *args: rounds.append(args[2]) or train(*args))
+    lm_score.score_texts(rows([(1, "a b c")], spark), F.lit(False))
+    assert rounds == [1]
+
+
 def test_base_score_counts_words_and_ends(spark):
     docs = rows([(1, "A b a"), (2, "b c"), (3, "a z")], spark)
     got = {r.doc_id: r for r in lm_score.score_texts(docs, F.col("doc_id") == 3, common_words=1).collect()}
