@@ -141,3 +141,8 @@ def test_co_usage_counts_pairs_where_they_are_made(spark, capsys):
     assert df.count() == len(want)
     after_join = plan_after_run(df, capsys).split("SortMergeJoin")[0]
     assert "HashAggregate" in after_join and "Exchange" not in after_join
+
+
+def test_sketches_are_not_collected_for_joins(spark, capsys):
+    df = graph.approx_transitive_dependents(dependency_rows(spark, [("a", "b"), ("b", "c")]))
+    assert "Broadcast" not in plan_after_run(df, capsys)
