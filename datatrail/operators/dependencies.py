@@ -163,10 +163,10 @@ def downstream_reach(usage: DataFrame, pkgs: DataFrame, registry_packages: DataF
                 .select("repository", "ecosystem", match_key("package_name").alias("_k")))
     registry = (registry_packages.select("ecosystem", F.col("name").alias("package"))
                 .distinct().withColumn("_k", match_key("package")))
-    published = (declared.join(registry, ["ecosystem", "_k"], "inner")
+    published = (declared.join(registry.hint("merge"), ["ecosystem", "_k"], "inner")
                  .select("repository", "ecosystem", "package").distinct()
-                 .join(sketches, ["ecosystem", "package"], "left"))
-    per_dataset = (used.join(published, "repository", "left")
+                 .join(sketches.hint("merge"), ["ecosystem", "package"], "left"))
+    per_dataset = (used.join(published.hint("merge"), "repository", "left")
                    .groupBy("dataset_id")
                    .agg(F.count_distinct("repository").alias("repositories"),
                         F.count_distinct("ecosystem", "package").alias("packages"),

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 from datatrail.operators import graph
+from datatrail.operators.dependencies import downstream_reach
 from datatrail.operators.pairs import pairs_within_groups
 
 
@@ -146,3 +147,13 @@ def test_co_usage_counts_pairs_where_they_are_made(spark, capsys):
 def test_sketches_are_not_collected_for_joins(spark, capsys):
     df = graph.approx_transitive_dependents(dependency_rows(spark, [("a", "b"), ("b", "c")]))
     assert "Broadcast" not in plan_after_run(df, capsys)
+
+
+def test_downstream_reach_collects_no_table_for_joins(spark, capsys):
+    usage = spark.createDataFrame([("d", "r"), ("d", "s")], "dataset_id string, repository string")
+    declared = spark.createDataFrame([("r", "npm", "b")], "repository string, ecosystem string, package_name string")
+    registry = spark.createDataFrame([("npm", "b")], "ecosystem string, name string")
+    sketches = graph.dependent_sketches(dependency_rows(spark, [("a", "b"), ("c", "a")]))
+    df = downstream_reach(usage, declared, registry, sketches)
+    assert [tuple(r) for r in df.collect()] == [("d", 2, 1, 2)]
+    assert "Broadcast" not in plan_after_run(df, capsys)
