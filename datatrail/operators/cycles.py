@@ -75,9 +75,9 @@ def dependency_cycles(dependencies: DataFrame, work: str) -> DataFrame:
 
     edges = (dependencies.where("dependent is not null and dependency is not null")
              .select(package("dependent").alias("src"), package("dependency").alias("dst")).distinct())
-    groups = strong_components(edges, work)
+    groups = strong_components(edges, work).hint("merge")
     sizes = groups.groupBy("component").agg(F.min("node.name").alias("cycle"), F.count(F.lit(1)).alias("packages"))
     every = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    return (every.join(groups.join(sizes, "component"), "node", "left")
+    return (every.join(groups.join(sizes, "component").hint("merge"), "node", "left")
             .select("node.ecosystem", F.col("node.name").alias("package"), F.coalesce("cycle", "node.name").alias("cycle"),
                     F.coalesce("packages", F.lit(1)).cast("long").alias("packages")))

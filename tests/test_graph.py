@@ -6,7 +6,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from datatrail.operators import graph
+from datatrail.operators import cycles, graph
 from datatrail.operators.dependencies import downstream_reach
 from datatrail.operators.pairs import pairs_within_groups
 
@@ -149,6 +149,11 @@ def test_sketches_are_not_collected_for_joins(spark, capsys):
     assert "Broadcast" not in plan_after_run(df, capsys)
 
 
+def test_circles_are_not_collected_for_joins(spark, scratch, capsys):
+    df = cycles.dependency_cycles(dependency_rows(spark, [("a", "b"), ("b", "a"), ("b", "c")]), scratch)
+    assert "Broadcast" not in plan_after_run(df, capsys)
+
+
 def test_downstream_reach_collects_no_table_for_joins(spark, capsys):
     usage = spark.createDataFrame([("d", "r"), ("d", "s")], "dataset_id string, repository string")
     declared = spark.createDataFrame([("r", "npm", "b")], "repository string, ecosystem string, package_name string")
