@@ -144,6 +144,22 @@ def test_co_usage_counts_pairs_where_they_are_made(spark, capsys):
     assert "HashAggregate" in after_join and "Exchange" not in after_join
 
 
+def test_transitive_dependents_keep_no_row_per_pair(spark, scratch):
+    n = 200
+    df = dependency_rows(spark, [(f"p{i:03d}", f"p{i + 1:03d}") for i in range(n)])
+    got = {r["package"]: r["transitive_dependents"] for r in graph.transitive_dependents(df, scratch).collect()}
+    assert got == {f"p{i:03d}": i for i in range(1, n + 1)}
+    stored = spark.read.option("recursiveFileLookup", "true").schema("ecosystem string").parquet(scratch).count()
+    assert stored < n * (n + 1) / 4
+
+
+def test_package_numbers_are_unique_in_many_parts(spark):
+    edges = spark.createDataFrame([(e, f"a{i}", f"a{i + 1}") for e in ("npm", "pypi") for i in range(100)],
+                                  "ecosystem string, anc string, pkg string")
+    numbers = graph.numbered_packages(edges, part_size=7)
+    assert numbers.count() == numbers.select("ecosystem", "number").distinct().count() == 202
+
+
 def test_sketches_are_not_collected_for_joins(spark, capsys):
     df = graph.approx_transitive_dependents(dependency_rows(spark, [("a", "b"), ("b", "c")]))
     assert "Broadcast" not in plan_after_run(df, capsys)
